@@ -59,10 +59,12 @@ def norm(value, places: int = 6):
         return round(float(value), places)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if hasattr(value, "asDict"):
+        return tuple(norm(v, places) for v in value)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, places) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, places)) for k, v in value.items()))
+        return tuple(norm(v, places) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v, places) for v in value)
     return value
