@@ -27,7 +27,12 @@ def session_bounds(events: DataFrame) -> DataFrame:
 
 def session_pairs(events: DataFrame) -> DataFrame:
     """Sessions with both a START and an END: owner, bounds, duration (may be negative), start date."""
-    bounds = session_bounds(events).where(F.col("session_start").isNotNull() & F.col("session_end").isNotNull())
+    return pairs_from_bounds(session_bounds(events))
+
+
+def pairs_from_bounds(bounds: DataFrame) -> DataFrame:
+    """Keep sessions that have both bounds; add duration and start date."""
+    bounds = bounds.where(F.col("session_start").isNotNull() & F.col("session_end").isNotNull())
     return bounds.select(
         "session_id",
         "user_id",
