@@ -89,7 +89,7 @@ def refresh_activity(
     refreshed = inc.activity_for_dates(*all_inputs, dates)
     (
         refreshed.select(*GOLD_USER_ACTIVITY.fieldNames())
-        .repartition("date")
+        .repartitionByRange("date", "user_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -102,5 +102,6 @@ def refresh_activity(
 def write_activity_table(table: DataFrame, lake: str, name: str) -> str:
     """Write a daily activity table partitioned by date; returns its path."""
     path = layer_path(lake, "tables", name)
-    table.select(*GOLD_USER_ACTIVITY.fieldNames()).repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    laid_out = table.select(*GOLD_USER_ACTIVITY.fieldNames()).repartitionByRange("date", "user_id").sortWithinPartitions("date", "user_id")
+    laid_out.write.mode("overwrite").partitionBy("date").parquet(path)
     return path

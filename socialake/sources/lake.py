@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -38,7 +40,11 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST", "emptyValue": ""}
+# While reading, a quoted empty field comes back as this marker so that it stays distinct
+# from an unquoted empty field (null); typing turns the marker back into an empty string.
+EMPTY_MARKER = "\u0000empty\u0000"
+
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
 
 
 def layer_path(lake_root: str, layer: str, table: str, ds=None) -> str:
@@ -83,29 +89,53 @@ def bronze_exists(spark: SparkSession, lake_root: str, table: str, ds=None, laye
 
 
 def _typed(col: str, dtype):
-    c = F.col(col)
+    c = F.when(F.col(col) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(col))
     if isinstance(dtype, TimestampType):
         return F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
     if isinstance(dtype, (LongType, IntegerType)):
         # Accept '1.0' as well as '1': integral text goes through a decimal first.
-        return F.expr(f"try_cast(try_cast(`{col}` as decimal(38,9)) as {dtype.simpleString()})")
+        return c.try_cast("decimal(38,9)").try_cast(dtype)
     if isinstance(dtype, (DoubleType, FloatType, DecimalType, BooleanType, DateType)):
-        return F.expr(f"try_cast(`{col}` as {dtype.simpleString()})")
+        return c.try_cast(dtype)
     if isinstance(dtype, BinaryType):
         return F.unbase64(c)
     return c
 
 
+def _header(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names from the first line of the first CSV part file, read through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if str(st.getPath().getName()).endswith(".csv"))
+    if not parts:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/{parts[0]}"))
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    if line is None:
+        return None
+    return [name.strip('"') for name in line.lstrip("\ufeff").split(",")]
+
+
 def read_bronze(spark: SparkSession, lake_root: str, table: str, schema: StructType, ds=None, layer: str = "bronze") -> DataFrame:
     """Read one day's bronze CSV into typed columns, bound by header name.
 
     Only an empty field is null; text such as ``NA`` or ``None`` stays text. A missing
-    day is an error.
+    day is an error. The header is read from the first file, so the columns can be
+    declared as text in file order without a schema-inference pass.
     """
     path = layer_path(lake_root, layer, table, ds)
     if not bronze_exists(spark, lake_root, table, ds, layer):
         raise FileNotFoundError(f"no bronze extract at {path}")
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    header = _header(spark, path)
+    reader = spark.read.options(**READ_OPTIONS)
+    if header:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
+    raw = reader.csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"bronze extract {path} lacks columns {missing}")

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 from pyspark.sql.types import StructType
 
 from socialake.operators.quality import conform
@@ -37,14 +38,28 @@ def _register(spark: SparkSession, name: str, path: str, partitioned: bool) -> N
     spark.sql(f"REFRESH TABLE {_quote(name)}")
 
 
+def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
+    observation = Observation(f"{label}-{uuid.uuid4().hex[:8]}")
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def publish_table(
-    spark: SparkSession, df: DataFrame, name: str, schema: StructType, partition_col: str, warehouse_root: str
-) -> str:
-    """Replace a warehouse table with ``df`` cast to ``schema``, partitioned by ``partition_col``."""
+    spark: SparkSession, df: DataFrame, name: str, schema: StructType, partition_col: str, warehouse_root: str,
+    cluster_cols: tuple[str, ...] = (),
+) -> tuple[str, int]:
+    """Replace a warehouse table with ``df`` cast to ``schema``, partitioned by ``partition_col``.
+
+    Rows are range-partitioned on (partition column, ``cluster_cols``) before writing, so a
+    large date is split over several tasks and each task writes few, large files.
+    Returns the version path and the number of rows written.
+    """
     path = f"{warehouse_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    conform(df, schema).repartition(partition_col).write.partitionBy(partition_col).parquet(path)
+    typed = conform(df, schema)
+    laid_out = typed.repartitionByRange(partition_col, *cluster_cols).sortWithinPartitions(partition_col, *cluster_cols)
+    observed, observation = _observed(laid_out, f"publish-{name}")
+    observed.write.partitionBy(partition_col).parquet(path)
     _register(spark, name, path, partitioned=True)
-    return path
+    return path, int(observation.get["rows"])
 
 
 def replace_day(spark: SparkSession, df: DataFrame, name: str, schema: StructType, partition_col: str, day) -> str:
@@ -72,14 +87,18 @@ def create_if_absent(spark: SparkSession, df: DataFrame, name: str, warehouse_ro
     return True
 
 
-def snapshot_tables(spark: SparkSession, names, backup_root: str, ds) -> dict[str, str]:
-    """Copy each table to ``<backup_root>/backup/<name>/ds=<day>``, replacing that day's backup."""
-    paths = {}
+def snapshot_tables(spark: SparkSession, names, backup_root: str, ds) -> dict[str, tuple[str, int]]:
+    """Copy each table to ``<backup_root>/backup/<name>/ds=<day>``, replacing that day's backup.
+
+    Returns, per table, the backup path and the number of rows copied.
+    """
+    copies = {}
     for name in names:
         path = layer_path(backup_root, "backup", name, ds)
-        spark.table(name).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+        observed, observation = _observed(spark.table(name), f"backup-{name}")
+        observed.write.mode("overwrite").parquet(path)
+        copies[name] = (path, int(observation.get["rows"]))
+    return copies
 
 
 def list_tables(spark: SparkSession) -> DataFrame:

@@ -186,7 +186,7 @@ def stream_user_activity(spark: SparkSession, root: str, max_files_per_trigger:
         rows = logged.join(F.broadcast(touched), "date", "left_semi")
         refreshed = _activity_from_rows(rows)
         (
-            refreshed.select(*GOLD_USER_ACTIVITY.fieldNames()).repartition("date").write.mode("overwrite")
+            refreshed.select(*GOLD_USER_ACTIVITY.fieldNames()).repartitionByRange("date", "user_id").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(gold)
         )
 
