@@ -4,14 +4,16 @@ All of them build Spark expressions only, so they run inside whole-stage code ge
 """
 
 from socialake.functions.ids import ENTITY_NAMESPACE, entity_uuid, is_uuid
-from socialake.functions.numeric import exact_round_ratio, money
+from socialake.functions.numeric import exact_round_ratio, money, percent
 from socialake.functions.text import has_visible_text, is_well_formed_email, normalize_email
 from socialake.functions.time import (
+    duration_minutes,
     interval_from_micros,
     micros_between,
     unix_micros,
     utc_date,
     utc_hour,
+    parse_timestamp,
     utc_timestamp,
     week_start,
 )
@@ -22,6 +24,9 @@ __all__ = [
     "is_uuid",
     "exact_round_ratio",
     "money",
+    "percent",
+    "duration_minutes",
+    "parse_timestamp",
     "has_visible_text",
     "is_well_formed_email",
     "normalize_email",

@@ -31,3 +31,8 @@ def exact_round_ratio(numerator, denominator, places: int = 2) -> Column:
     whole = ((magnitude - F.pmod(magnitude, twice_den)) / twice_den).cast("decimal(38,0)")
     signed = F.when(num < 0, -whole).otherwise(whole)
     return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
+
+
+def percent(part, total, places: int = 2) -> Column:
+    """100 * part / total rounded half away from zero; null when total is 0. Integral inputs."""
+    return exact_round_ratio(_col(part).cast("decimal(38,0)") * F.lit(100), total, places)

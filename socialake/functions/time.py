@@ -78,3 +78,22 @@ def interval_micros(interval) -> Column:
 
 def zero_interval() -> Column:
     return F.expr("INTERVAL '0' SECOND").cast("interval day to second")
+
+
+def parse_timestamp(col, strict: bool = False, fmt: str | None = None) -> Column:
+    """Text to timestamp. Lenient parsing gives null for bad input; strict parsing raises.
+
+    Text must start with a date: a bare time of day would otherwise be read as that time today.
+    """
+    c = _col(col)
+    dated = c.rlike(r"^\s*\d{4}-\d{2}-\d{2}")
+    if strict:
+        parsed = F.to_timestamp(c, fmt) if fmt else F.to_timestamp(c)
+        return F.when(c.isNull(), F.lit(None)).otherwise(F.when(dated, parsed).otherwise(F.raise_error(F.concat(F.lit("not a timestamp: "), c))))
+    parsed = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
+    return F.when(dated, parsed)
+
+
+def duration_minutes(interval) -> Column:
+    """Total minutes of a day-time interval, fractions kept, as an exact decimal."""
+    return _col(interval).cast("decimal(24,6)") / F.lit(60)

@@ -9,7 +9,7 @@ from socialake.functions.numeric import money
 from socialake.functions.time import interval_from_micros, utc_date
 from socialake.operators.sessions import daily_session_micros, daily_sessions
 
-__all__ = ["daily_sessions", "daily_messages", "daily_spend", "user_activity_per_day", "ACTIVITY_COLUMNS"]
+__all__ = ["daily_sessions", "daily_messages", "daily_spend", "merge_daily_metrics", "user_activity_per_day", "ACTIVITY_COLUMNS"]
 
 ACTIVITY_COLUMNS = [
     "user_id",
@@ -43,6 +43,43 @@ def daily_spend(purchases: DataFrame) -> DataFrame:
     )
 
 
+def merge_daily_metrics(sessions: DataFrame, messages: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Merge per-(user_id, date) session, message and spend tables into one row per key.
+
+    Equivalent to two full outer joins on (user_id, date) when each input is unique on the
+    key, but done as one stacked aggregation. Inputs have the columns of
+    :func:`daily_sessions`, :func:`daily_messages` and :func:`daily_spend`.
+    """
+    s = sessions.select(
+        "user_id", "date", F.col("total_nbr_connexion").cast("bigint").alias("c"),
+        (F.col("total_spend_time").cast("decimal(24,6)") * F.lit(1_000_000)).cast("bigint").alias("s"),
+        F.lit(None).cast("bigint").alias("m"), F.lit(None).cast("decimal(38,9)").alias("p"),
+    )
+    m = messages.select(
+        "user_id", "date", F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("bigint").alias("s"),
+        F.col("total_message_send_this_day").cast("bigint").alias("m"), F.lit(None).cast("decimal(38,9)").alias("p"),
+    )
+    p = purchases.select(
+        "user_id", "date", F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("bigint").alias("s"),
+        F.lit(None).cast("bigint").alias("m"), money("total_money_spend").alias("p"),
+    )
+    return _sum_stacked(s.unionByName(m).unionByName(p))
+
+
+def _sum_stacked(stacked: DataFrame) -> DataFrame:
+    merged = stacked.groupBy("user_id", "date").agg(
+        F.sum("c").alias("c"), F.sum("s").alias("s"), F.sum("m").alias("m"), F.sum("p").alias("p")
+    )
+    return merged.select(
+        "user_id",
+        "date",
+        F.coalesce(F.col("c"), F.lit(0)).cast("int").alias("total_nbr_connexion"),
+        interval_from_micros(F.coalesce(F.col("s"), F.lit(0))).alias("total_spend_time"),
+        F.coalesce(F.col("m"), F.lit(0)).cast("int").alias("total_message_send_this_day"),
+        F.coalesce(F.col("p"), F.lit(0)).cast("double").alias("total_money_spend"),
+    )
+
+
 def user_activity_per_day(events: DataFrame, messages: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per (user_id, date) found in any input, zero where a user has no such activity.
 
@@ -64,15 +101,4 @@ def user_activity_per_day(events: DataFrame, messages: DataFrame, purchases: Dat
         "user_id", "date", F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("bigint").alias("s"),
         F.lit(None).cast("bigint").alias("m"), F.col("spend").cast("decimal(38,9)").alias("p"),
     )
-    stacked = sessions.unionByName(msgs).unionByName(spend)
-    merged = stacked.groupBy("user_id", "date").agg(
-        F.sum("c").alias("c"), F.sum("s").alias("s"), F.sum("m").alias("m"), F.sum("p").alias("p")
-    )
-    return merged.select(
-        "user_id",
-        "date",
-        F.coalesce(F.col("c"), F.lit(0)).cast("int").alias("total_nbr_connexion"),
-        interval_from_micros(F.coalesce(F.col("s"), F.lit(0))).alias("total_spend_time"),
-        F.coalesce(F.col("m"), F.lit(0)).cast("int").alias("total_message_send_this_day"),
-        F.coalesce(F.col("p"), F.lit(0)).cast("double").alias("total_money_spend"),
-    )
+    return _sum_stacked(sessions.unionByName(msgs).unionByName(spend))

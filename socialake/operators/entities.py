@@ -39,6 +39,25 @@ def groups_with_members(groups: DataFrame, bridge: DataFrame, users: DataFrame)
     )
 
 
+class UnknownIds(LookupError):
+    """Raised when a strict lookup names ids that do not exist."""
+
+
+def lookup_groups(groups: DataFrame, bridge: DataFrame, users: DataFrame, ids: DataFrame, strict: bool = True) -> DataFrame:
+    """Groups with the given ids (``ids.id``) and their members.
+
+    With ``strict``, ids that name no group raise :class:`UnknownIds` (found with an anti
+    join; only those unknown ids reach the driver, and at most 100 of them).
+    """
+    wanted = ids.select(F.col("id").cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
+    if strict:
+        unknown = [r["id"] for r in wanted.join(groups.select("id"), "id", "left_anti").limit(100).collect()]
+        if unknown:
+            raise UnknownIds(f"unknown group ids: {sorted(unknown)}")
+    picked = groups.join(wanted, "id", "left_semi")
+    return groups_with_members(picked, bridge.join(wanted.withColumnRenamed("id", "groups_id"), "groups_id", "left_semi"), users)
+
+
 def conversation_messages(messages: DataFrame, conversation_ids: DataFrame) -> DataFrame:
     """Distinct messages of the given conversations, in clustering order (conversation, message id)."""
     wanted = conversation_ids.select(F.col("group_id")).where(F.col("group_id").isNotNull()).distinct()

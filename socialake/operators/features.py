@@ -165,11 +165,25 @@ def score_clicks(model, features: DataFrame) -> DataFrame:
     return scored.select("notification_id", "label", vector_to_array("probability")[1].alias("p_click"))
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+def area_under_roc(scored: DataFrame, bins: int = 100_000) -> float:
+    """Area under the ROC curve of ``p_click`` against ``label`` from a score histogram.
 
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_click", labelCol="label", metricName="areaUnderROC")
-    return float(evaluator.evaluate(scored))
+    Scores are counted per bin (one aggregation; at most ``bins`` rows reach the driver);
+    a positive outranks every negative of a lower bin and ties half of those in its own.
+    """
+    bucket = F.least(F.greatest(F.floor(F.col("p_click") * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    hist = scored.groupBy(bucket.alias("b")).agg(
+        F.sum(F.col("label")).alias("pos"), F.sum(F.lit(1.0) - F.col("label")).alias("neg")
+    ).collect()
+    rows = sorted((r["b"], float(r["pos"]), float(r["neg"])) for r in hist)
+    positives, negatives = sum(r[1] for r in rows), sum(r[2] for r in rows)
+    if positives == 0 or negatives == 0:
+        return float("nan")
+    below, area = 0.0, 0.0
+    for _, pos, neg in rows:
+        area += pos * (below + 0.5 * neg)
+        below += neg
+    return area / (positives * negatives)
 
 
 def save_click_model(spark: SparkSession, model, path: str, auc: float, examples: int) -> None:

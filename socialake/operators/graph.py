@@ -240,3 +240,17 @@ def community_detection(edges: DataFrame) -> DataFrame:
     ).select(F.col("from_user_id").alias("src"), F.col("to_user_id").alias("dst"))
     adjacency = linked.unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     return label_propagation(adjacency)
+
+
+def flatten_node_properties(nodes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Nodes with open properties (``id``, ``properties`` map) as ``node_id`` plus one column per property.
+
+    A property a node lacks is null.
+
+    Without ``keys`` the property names are found with one distinct aggregation; their
+    number is the number of distinct property names, not of nodes.
+    """
+    if keys is None:
+        found = nodes.select(F.explode(F.map_keys("properties")).alias("k")).distinct().orderBy("k").collect()
+        keys = [r["k"] for r in found]
+    return nodes.select(F.col("id").alias("node_id"), *[F.try_element_at("properties", F.lit(k)).alias(k) for k in keys])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from socialake.operators import entities as en
@@ -16,7 +15,7 @@ from socialake.operators import graph as gr
 from socialake.operators import incremental as inc
 from socialake.operators import privacy as pv
 from socialake.schemas import GOLD_USER_ACTIVITY
-from socialake.sources.lake import layer_path, write_layer
+from socialake.sources.lake import layer_path, parquet_rows, write_layer
 
 
 def apply_user_inserts(spark: SparkSession, lake: str, existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -62,17 +61,15 @@ ERASE_REPORT = StructType(
 def apply_erasure(spark: SparkSession, lake: str, tables: dict[str, DataFrame], account_ids: DataFrame, tag: str = "current") -> DataFrame:
     """Rewrite each table without the rows of the erased accounts under ``erased/<table>/ds=<tag>``.
 
-    Rows before and after are observed while writing. Returns (table_name, rows_before, rows_removed).
+    Rows before come from the inputs, rows after from the rewritten files' footers.
+    Returns (table_name, rows_before, rows_removed).
     """
-    before = {name: Observation(f"erase-in-{name}") for name in tables}
-    observed = {name: frame.observe(before[name], F.count(F.lit(1)).alias("rows")) for name, frame in tables.items()}
-    kept = pv.erase_users(observed, account_ids)
+    kept = pv.erase_users(tables, account_ids)
     report = []
-    for name in tables:
-        after = Observation(f"erase-out-{name}")
-        write_layer(kept[name].observe(after, F.count(F.lit(1)).alias("rows")), lake, "erased", name, tag)
-        n_before, n_after = int(before[name].get["rows"]), int(after.get["rows"])
-        report.append((name, n_before, n_before - n_after))
+    for name, frame in tables.items():
+        n_before = int(frame.count())
+        path = write_layer(kept[name], lake, "erased", name, tag)
+        report.append((name, n_before, n_before - parquet_rows(spark, path)))
     return spark.createDataFrame(report, ERASE_REPORT)
 
 

@@ -64,19 +64,53 @@ def read_layer(spark: SparkSession, lake_root: str, layer: str, table: str, ds=N
     return spark.read.parquet(layer_path(lake_root, layer, table, ds))
 
 
-def write_bronze(df: DataFrame, lake_root: str, table: str, ds=None, skip_empty: bool = False, layer: str = "bronze") -> str | None:
-    """Write a headed CSV extract for the day, replacing that day's files.
+ROWS_FILE = "_ROWS"
+
+
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a Parquet output, from its file footers (no column data is read)."""
+    return spark.read.parquet(path).count()
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_bronze(df: DataFrame, lake_root: str, table: str, ds=None, rows: int | None = None, layer: str = "bronze") -> tuple[str, int]:
+    """Write a headed CSV extract for the day, replacing that day's files; returns (path, rows).
 
-    With ``skip_empty`` an empty extract writes nothing and returns None (the day's old
-    files are still cleared by the caller's overwrite of the layer, see ``clear_day``).
     Values are written as text in the source's column order; a reader binds them back by
-    header name.
+    header name. The row count (``rows``, or counted from ``df``) is kept in a small
+    ``_ROWS`` file next to the extract, so later steps need not parse the CSV to count it.
     """
     path = layer_path(lake_root, layer, table, ds)
-    if skip_empty and df.isEmpty():
-        return None
+    count = int(df.count()) if rows is None else int(rows)
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    spark = df.sparkSession
+    jvm, _, fs = _fs(spark, path)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{ROWS_FILE}"), True)
+    try:
+        out.write(bytearray(str(count).encode("ascii")))
+    finally:
+        out.close()
+    return path, count
+
+
+def bronze_rows(spark: SparkSession, lake_root: str, table: str, ds=None, layer: str = "bronze") -> int:
+    """Rows of a bronze extract: from its ``_ROWS`` file, else by counting the CSV records."""
+    path = layer_path(lake_root, layer, table, ds)
+    jvm, _, fs = _fs(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{ROWS_FILE}")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "US-ASCII"))
+            return int(reader.readLine())
+        finally:
+            stream.close()
+    return spark.read.options(**READ_OPTIONS).csv(path).count()
 
 
 def bronze_exists(spark: SparkSession, lake_root: str, table: str, ds=None, layer: str = "bronze") -> bool:

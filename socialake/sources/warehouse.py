@@ -12,11 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 from pyspark.sql.types import StructType
 
 from socialake.operators.quality import conform
-from socialake.sources.lake import layer_path
+from socialake.sources.lake import layer_path, parquet_rows
 
 
 def _quote(name: str) -> str:
@@ -38,11 +37,6 @@ def _register(spark: SparkSession, name: str, path: str, partitioned: bool) -> N
     spark.sql(f"REFRESH TABLE {_quote(name)}")
 
 
-def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
-    observation = Observation(f"{label}-{uuid.uuid4().hex[:8]}")
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
-
-
 def publish_table(
     spark: SparkSession, df: DataFrame, name: str, schema: StructType, partition_col: str, warehouse_root: str,
     cluster_cols: tuple[str, ...] = (),
@@ -56,10 +50,9 @@ def publish_table(
     path = f"{warehouse_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     typed = conform(df, schema)
     laid_out = typed.repartitionByRange(partition_col, *cluster_cols).sortWithinPartitions(partition_col, *cluster_cols)
-    observed, observation = _observed(laid_out, f"publish-{name}")
-    observed.write.partitionBy(partition_col).parquet(path)
+    laid_out.write.partitionBy(partition_col).parquet(path)
     _register(spark, name, path, partitioned=True)
-    return path, int(observation.get["rows"])
+    return path, parquet_rows(spark, path)
 
 
 def replace_day(spark: SparkSession, df: DataFrame, name: str, schema: StructType, partition_col: str, day) -> str:
@@ -95,9 +88,8 @@ def snapshot_tables(spark: SparkSession, names, backup_root: str, ds) -> dict[st
     copies = {}
     for name in names:
         path = layer_path(backup_root, "backup", name, ds)
-        observed, observation = _observed(spark.table(name), f"backup-{name}")
-        observed.write.mode("overwrite").parquet(path)
-        copies[name] = (path, int(observation.get["rows"]))
+        spark.table(name).write.mode("overwrite").parquet(path)
+        copies[name] = (path, parquet_rows(spark, path))
     return copies
 
 

@@ -99,3 +99,29 @@ def test_mask_and_erase(spark):
     assert [(r.from_user_id, r.to_user_id) for r in kept["relationships"].collect()] == [(2, 1)]
     again = pv.erase_users(kept, spark.createDataFrame([(100,)], "id bigint"))
     assert again["app_users"].count() == 2 and again["relationships"].count() == 1
+
+
+def test_lookup_groups_strict_and_lenient(spark):
+    groups = spark.createDataFrame([(1, "g1", None, T0, T0), (2, "g2", "d", T0, T0)], schemas.USER_GROUPS)
+    bridge = spark.createDataFrame([(1, 1), (2, 2)], schemas.GROUPS_USERS_USER)
+    ids = spark.createDataFrame([(2,), (9,)], "id bigint")
+    try:
+        en.lookup_groups(groups, bridge, _users(spark), ids)
+        raise AssertionError("expected UnknownIds")
+    except en.UnknownIds as err:
+        assert "9" in str(err)
+    got = en.lookup_groups(groups, bridge, _users(spark), ids, strict=False).collect()
+    assert [(r.id, [m.id for m in r.members]) for r in got] == [(2, [2])]
+
+
+def test_merge_daily_metrics_is_a_full_outer_join(spark):
+    import datetime as dtm
+
+    from socialake.operators import activity as act
+
+    d = dtm.date(2024, 1, 1)
+    sessions = spark.createDataFrame([("a", d, 2, dtm.timedelta(seconds=5))], "user_id string, date date, total_nbr_connexion int, total_spend_time interval day to second")
+    messages = spark.createDataFrame([("a", d, 3), ("b", d, 1)], "user_id string, date date, total_message_send_this_day int")
+    purchases = spark.createDataFrame([("c", d, 2.5)], "user_id string, date date, total_money_spend double")
+    got = {r.user_id: (r.total_nbr_connexion, r.total_spend_time.total_seconds(), r.total_message_send_this_day, r.total_money_spend) for r in act.merge_daily_metrics(sessions, messages, purchases).collect()}
+    assert got == {"a": (2, 5.0, 3, 0.0), "b": (0, 0.0, 1, 0.0), "c": (0, 0.0, 0, 2.5)}

@@ -78,3 +78,20 @@ def test_week_start_is_monday(spark):
     days = [dt.date(2024, 3, 3), dt.date(2024, 3, 4), dt.date(2024, 3, 10)]
     got = [r.w for r in spark.createDataFrame([(d,) for d in days], "d date").select(week_start(F.col("d")).alias("w")).collect()]
     assert got == [dt.date(2024, 2, 26), dt.date(2024, 3, 4), dt.date(2024, 3, 4)]
+
+
+def test_parse_timestamp_requires_a_leading_date(spark):
+    from socialake.functions import parse_timestamp
+
+    df = spark.createDataFrame([("2024-01-15 08:00:00",), ("12:30:00",), ("not-a-date",), (None,)], "v string")
+    got = [r.t for r in df.select(parse_timestamp("v").alias("t")).collect()]
+    assert got[0] == dt.datetime(2024, 1, 15, 8, 0) and got[1:] == [None, None, None]
+
+
+def test_percent_and_minutes(spark):
+    from socialake.functions import duration_minutes, percent
+
+    row = spark.createDataFrame([(1, 3, dt.timedelta(seconds=90))], "p bigint, t bigint, d interval day to second").select(
+        percent("p", "t").alias("pct"), duration_minutes("d").alias("m")
+    ).first()
+    assert row.pct == 33.33 and float(row.m) == 1.5

@@ -128,3 +128,10 @@ def test_communities_group_dense_clusters(spark):
     assert len({got[v] for v in range(1, 6)}) == 1
     assert len({got[v] for v in range(10, 15)}) == 1
     assert got[1] != got[10]
+
+
+def test_flatten_node_properties(spark):
+    nodes = spark.createDataFrame([(1, {"id": "1", "name": "a"}), (2, {"id": "2"}), (3, {})], "id bigint, properties map<string,string>")
+    got = gr.flatten_node_properties(nodes)
+    assert got.columns == ["node_id", "id", "name"]
+    assert [tuple(r) for r in got.orderBy("node_id").collect()] == [(1, "1", "a"), (2, "2", None), (3, None, None)]
