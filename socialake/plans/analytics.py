@@ -210,3 +210,24 @@ def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def notification_state_uuids(spark: SparkSession, root: str) -> DataFrame:
     return nt.state_uuids(read_table(spark, root, "notification_states"))
+
+
+def stickiness(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users over trailing 30-day active users, from session events."""
+    from socialake.operators.engagement import stickiness as measure
+
+    return measure(read_table(spark, root, "user_session_events"))
+
+
+def notification_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Click rate by the number of notifications the user got in the previous 24 hours."""
+    from socialake.operators.engagement import notification_fatigue as measure
+
+    return measure(read_table(spark, root, "user_notifications"))
+
+
+def group_message_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's busiest UTC hour and its message count."""
+    from socialake.operators.engagement import group_message_peaks as measure
+
+    return measure(read_table(spark, root, "group_messages"))
