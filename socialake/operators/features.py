@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from socialake.functions.ids import entity_uuid
 from socialake.functions.time import utc_hour, utc_timestamp
-from socialake.operators import cleaning as cl
 from socialake.operators.timeline import BEFORE_EXCLUSIVE, range_totals
 
-DAY = "INTERVAL 1 DAY"
 
 
 def _window_count(events: DataFrame, time_col: str, start, end, key: str = "user_id", distinct: str | None = None, name: str = "n") -> DataFrame:

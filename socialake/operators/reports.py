@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from socialake.functions.ids import entity_uuid
 from socialake.functions.numeric import exact_round_ratio, money
-from socialake.functions.time import interval_micros, utc_date, utc_hour, utc_timestamp, week_start
+from socialake.functions.time import interval_micros, utc_date, utc_hour, week_start
 
 MICROS_PER_MINUTE = 60_000_000
 

@@ -12,7 +12,7 @@ from socialake.operators import reports as rp
 from socialake.operators import sessions as ss
 from socialake.plans import defaults
 from socialake.session import lake_root_for
-from socialake.sources.lake import read_layer, write_layer
+from socialake.sources.lake import write_layer
 from socialake.sources.tables import read_table
 
 

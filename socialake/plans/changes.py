@@ -7,7 +7,6 @@ operators, writes the result under the dataset's lake folder and returns it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from socialake.operators import entities as en
