@@ -121,7 +121,7 @@ def groups_with_members(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ validation
 
 def _validate(spark: SparkSession, root: str, table: str, checks, keys, ds) -> DataFrame:
-    """Verdict per row; invalid rows, whole and with their errors, go to ``quarantine/<table>_invalid/ds=<day>``."""
+    """Validity per row; invalid rows, whole and with their errors, go to ``quarantine/<table>_invalid/ds=<day>``."""
     lake = lake_root_for(spark, root)
     annotated = va.with_errors(read_table(spark, root, table), checks)
     write_layer(annotated.where(~F.col("is_valid")).drop("is_valid"), lake, "quarantine", f"{table}_invalid", ds)

@@ -1,4 +1,4 @@
-"""A hand-computed day of activity, small enough to check every gold and report value by hand."""
+"""A hand-computed day of made-up activity (not real users or messages), small enough to check every gold and report value by hand."""
 
 import datetime as dt
 import uuid
