@@ -23,42 +23,52 @@ def _clean(spark: SparkSession, root: str, table: str, as_of=defaults.AS_OF) ->
 # ------------------------------------------------------------------ cleaning
 
 def clean_users(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Accounts with an email, one per exact email (lowest id), created at or before ``as_of``."""
     return _clean(spark, root, "app_users", as_of)
 
 
 def clean_groups(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Groups with a name, one per exact name (lowest id), created at or before ``as_of``."""
     return _clean(spark, root, "user_groups", as_of)
 
 
 def clean_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Membership pairs with both ids, as decimal text; repeated pairs stay."""
     return _clean(spark, root, "groups_users_user")
 
 
 def clean_activities(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Activities with a title and a schedule no later than ``as_of``."""
     return _clean(spark, root, "activities", as_of)
 
 
 def clean_notification_states(spark: SparkSession, root: str) -> DataFrame:
+    """Read receipts with a user and a status, any status value."""
     return _clean(spark, root, "notification_states")
 
 
 def clean_group_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages with keys, author and content that is not only white space."""
     return _clean(spark, root, "group_messages")
 
 
 def clean_user_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications with keys, content and a SEEN, DELETED or CLICKED state."""
     return _clean(spark, root, "user_notifications")
 
 
 def clean_user_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases with user, id, product type and a real amount."""
     return _clean(spark, root, "user_purchases")
 
 
 def clean_session_events(spark: SparkSession, root: str) -> DataFrame:
+    """Session events with user, session and an exact START or END type."""
     return _clean(spark, root, "user_session_events")
 
 
 def clean_users_minimal(spark: SparkSession, root: str) -> DataFrame:
+    """Every account that has an email (the demo's cleaning)."""
     return cl.clean_users_minimal(read_table(spark, root, "app_users"))
 
 
@@ -83,18 +93,22 @@ def cleaning_rejections(spark: SparkSession, root: str, as_of=defaults.AS_OF, ds
 # ------------------------------------------------------------------ sessions and activity
 
 def session_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions rebuilt from cleaned START and END events: owner, bounds, duration, start date."""
     return ss.session_pairs(clean_session_events(spark, root))
 
 
 def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and UTC day: distinct sessions and the first-to-last event span."""
     return ss.daily_sessions(clean_session_events(spark, root))
 
 
 def daily_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and UTC day: cleaned messages sent."""
     return act.daily_messages(clean_group_messages(spark, root))
 
 
 def daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and UTC day: summed purchase amounts."""
     return act.daily_spend(clean_user_purchases(spark, root))
 
 
@@ -113,14 +127,17 @@ def user_activity_per_day(spark: SparkSession, root: str, ds=defaults.RUN_DAY) -
 
 
 def notifications_with_success(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned notifications with read receipts attached and a success flag."""
     return nt.notifications_with_success(clean_user_notifications(spark, root), clean_notification_states(spark, root))
 
 
 def sessions_after_notification(spark: SparkSession, root: str) -> DataFrame:
+    """Each notification row with its user's later same-day sessions and their total time."""
     return nt.sessions_after_notification(notifications_with_success(spark, root), session_pairs(spark, root))
 
 
 def impact_frame(spark: SparkSession, root: str, only_successful: bool = False) -> DataFrame:
+    """The notification impact table over whole cleaned inputs, as a lazy plan."""
     return nt.notif_impact_per_day(sessions_after_notification(spark, root), only_successful=only_successful)
 
 
@@ -132,48 +149,59 @@ def notif_impact_per_day(spark: SparkSession, root: str, ds=defaults.RUN_DAY) ->
 
 
 def notif_impact_successful_only(spark: SparkSession, root: str) -> DataFrame:
+    """Notification impact in which only successful groups keep their session time."""
     return impact_frame(spark, root, only_successful=True)
 
 
 # ------------------------------------------------------------------ reports
 
 def avg_time_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Mean minutes of session time after notifications, for the 10 latest days."""
     return rp.avg_time_by_day(impact_frame(spark, root))
 
 
 def top_content(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 notification contents followed by the most session time on average."""
     return rp.top_content(impact_frame(spark, root))
 
 
 def success_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Notification success rate per day, for the 10 best days."""
     return rp.success_rate_by_day(impact_frame(spark, root))
 
 
 def top_spenders(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 users who spent most, with active days and mean daily spend."""
     return rp.top_spenders(activity_frame(spark, root))
 
 
 def activity_since(spark: SparkSession, root: str, start=defaults.ACTIVITY_START) -> DataFrame:
+    """Daily activity rows from ``start`` on, most messages first."""
     return rp.activity_since(activity_frame(spark, root), start)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first 10 daily activity rows by user and date."""
     return rp.preview(activity_frame(spark, root), 10, ["user_id", "date"])
 
 
 def daily_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Platform-wide users, sessions, messages and spend per day."""
     return rp.daily_engagement_summary(activity_frame(spark, root))
 
 
 def notification_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per content: notifications sent, seen, clicked and deleted, and the click rate."""
     return rp.notification_funnel(read_table(spark, root, "user_notifications"))
 
 
 def spend_by_currency_day(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per UTC day and normalized currency, each purchase once, refunds apart."""
     return rp.spend_by_currency_day(clean_user_purchases(spark, root))
 
 
 def group_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per group: members, messages, distinct senders and planned activities."""
     return rp.group_activity_report(
         read_table(spark, root, "user_groups"),
         read_table(spark, root, "groups_users_user"),
@@ -185,12 +213,14 @@ def group_activity_report(spark: SparkSession, root: str) -> DataFrame:
 def user_retention_cohorts(
     spark: SparkSession, root: str, first_day=defaults.COHORT_FIRST_DAY, last_day=defaults.COHORT_LAST_DAY
 ) -> DataFrame:
+    """Weekly signup cohorts and their active accounts in each later week."""
     return rp.user_retention_cohorts(
         read_table(spark, root, "app_users"), read_table(spark, root, "user_session_events"), first_day, last_day
     )
 
 
 def inactive_users(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that appear in no session, message or purchase."""
     return rp.inactive_users(
         read_table(spark, root, "app_users"),
         read_table(spark, root, "user_session_events"),
@@ -200,6 +230,7 @@ def inactive_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts, messages and purchases per UTC hour of day."""
     return rp.hourly_activity_profile(
         spark,
         read_table(spark, root, "user_session_events"),
@@ -209,6 +240,7 @@ def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notification_state_uuids(spark: SparkSession, root: str) -> DataFrame:
+    """Read receipts with integer ids mapped to the event tables' UUIDs."""
     return nt.state_uuids(read_table(spark, root, "notification_states"))
 
 

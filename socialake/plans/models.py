@@ -15,6 +15,7 @@ from socialake.sources.tables import read_table
 
 
 def user_feature_table(spark: SparkSession, root: str, as_of=defaults.STATE_AS_OF) -> DataFrame:
+    """Per account: sessions, messages, spend, notifications and clicks before ``as_of``."""
     return ft.user_feature_table(
         read_table(spark, root, "app_users"),
         cl.clean_session_events(read_table(spark, root, "user_session_events")),
@@ -57,10 +58,12 @@ def notification_click_model(spark: SparkSession, root: str, train_before=TRAIN_
 
 
 def fraud_pattern_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose relationships or purchases match fraud patterns, with the patterns."""
     return fr.fraud_pattern_accounts(
         read_table(spark, root, "app_users"), read_table(spark, root, "relationships"), read_table(spark, root, "user_purchases")
     )
 
 
 def users_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each account, one per change, as change capture would deliver them."""
     return hi.users_change_history(read_table(spark, root, "app_users"))

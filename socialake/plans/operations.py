@@ -37,16 +37,19 @@ def raw_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """References to accounts, groups or notifications that exist nowhere, per column."""
     names = ["app_users", "user_groups", "groups_users_user", "activities", "notification_states",
              "user_notifications", "group_messages", "user_purchases", "user_session_events", "relationships"]
     return pf.orphan_references(_tables(spark, root, names))
 
 
 def duplicate_email_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Mailboxes (trimmed, lower-cased) held by two or more accounts."""
     return pf.duplicate_email_accounts(read_table(spark, root, "app_users"))
 
 
 def mask_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts without names or passwords, the email replaced by its SHA-256."""
     return pv.mask_personal_data(read_table(spark, root, "app_users"))
 
 
@@ -70,32 +73,39 @@ def export_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_relationships(spark: SparkSession, root: str, rel_type: str = "FRIEND") -> DataFrame:
+    """The first 25 edges of one relationship type."""
     return gr.match_relationships(read_table(spark, root, "relationships"), rel_type)
 
 
 def mutual_friendships(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of users whose friendship is recorded in both directions."""
     return gr.mutual_friendships(read_table(spark, root, "relationships"))
 
 
 def friend_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five new friends per user, ranked by shared friends."""
     return gr.friend_recommendations(read_table(spark, root, "relationships"))
 
 
 def friend_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the friendship graph, labelled by their smallest id."""
     return gr.friend_components(read_table(spark, root, "relationships"))
 
 
 def user_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of users over follow and friend edges."""
     return gr.user_pagerank(spark, read_table(spark, root, "relationships"))
 
 
 def community_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of the social graph by label propagation."""
     return gr.community_detection(read_table(spark, root, "relationships"))
 
 
 # ------------------------------------------------------------------ cache and files
 
 def kv_state(spark: SparkSession, root: str, as_of=defaults.STATE_AS_OF) -> DataFrame:
+    """Live cache entries at ``as_of``, replayed from the operation log."""
     return kv.kv_state(read_table(spark, root, "cache_ops"), as_of)
 
 
@@ -109,10 +119,12 @@ def ingest_blobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """The last version of every notification, applying all rows as writes."""
     return en.upsert_notifications(read_table(spark, root, "user_notifications"))
 
 
 def groups_with_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every group with its nested member list, without passwords."""
     return en.groups_with_members(
         read_table(spark, root, "user_groups"), read_table(spark, root, "groups_users_user"), read_table(spark, root, "app_users")
     )
@@ -129,26 +141,32 @@ def _validate(spark: SparkSession, root: str, table: str, checks, keys, ds) -> D
 
 
 def validate_user_records(spark: SparkSession, root: str, ds=defaults.RUN_DAY) -> DataFrame:
+    """Per account: validity and every error; invalid records are quarantined."""
     return _validate(spark, root, "app_users", va.user_checks(), va.USER_KEYS, ds)
 
 
 def validate_message_records(spark: SparkSession, root: str, ds=defaults.RUN_DAY) -> DataFrame:
+    """Per message row: validity and every error; invalid records are quarantined."""
     return _validate(spark, root, "group_messages", va.message_checks(), va.MESSAGE_KEYS, ds)
 
 
 def validate_notification_records(spark: SparkSession, root: str, ds=defaults.RUN_DAY) -> DataFrame:
+    """Per notification row: validity and every error; invalid records are quarantined."""
     return _validate(spark, root, "user_notifications", va.notification_checks(), va.NOTIFICATION_KEYS, ds)
 
 
 # ------------------------------------------------------------------ sketches
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users with session events per UTC day (within 5%)."""
     return ap.approx_daily_active_users(read_table(spark, root, "user_session_events"))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile session duration per day."""
     return ap.approx_session_duration_quantiles(analytics.session_pairs(spark, root))
 
 
 def approx_group_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and estimated distinct senders per group."""
     return ap.approx_group_senders(read_table(spark, root, "group_messages"))
