@@ -177,8 +177,11 @@ def pagerank(
     if n == 0:
         return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank")).limit(0)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    # Edges are stored hash-partitioned by source like the rank vector (hash of id), so each
+    # round's join reuses that layout and only the sum per destination shuffles.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = _checkpointed(
-        edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
+        edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w")).repartition(parts, "src")
     )
     teleport = nodes.select("id", F.lit((1.0 - damping) / n).alias("x"))
     x = _checkpointed(teleport)

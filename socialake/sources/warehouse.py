@@ -8,6 +8,7 @@ table to ``backup/<table>/ds=<day>``.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,19 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+# Catalog changes from concurrent jobs of one application are applied one at a time.
+_CATALOG_LOCK = threading.Lock()
+
+
 def _register(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-    else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {_quote(name)}")
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        else:
+            spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
+        if partitioned:
+            spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"REFRESH TABLE {_quote(name)}")
 
 
 def publish_table(
@@ -65,30 +71,35 @@ def replace_day(spark: SparkSession, df: DataFrame, name: str, schema: StructTyp
     rows = conform(df, schema).where(F.col(partition_col) == F.to_date(F.lit(str(day)))).drop(partition_col)
     path = f"{location.rstrip('/')}/{partition_col}={day}"
     rows.write.mode("overwrite").parquet(path)
-    spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {_quote(name)}")
+    with _CATALOG_LOCK:
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"REFRESH TABLE {_quote(name)}")
     return path
 
 
 def create_if_absent(spark: SparkSession, df: DataFrame, name: str, warehouse_root: str) -> bool:
     """Create a table from ``df`` only when no table of that name exists; returns True if created."""
-    if spark.catalog.tableExists(name):
-        return False
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(name):
+            return False
     path = f"{warehouse_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(path)
     _register(spark, name, path, partitioned=False)
     return True
 
 
-def snapshot_tables(spark: SparkSession, names, backup_root: str, ds) -> dict[str, tuple[str, int]]:
+def snapshot_tables(spark: SparkSession, names, backup_root: str, ds, versions: dict[str, str] | None = None) -> dict[str, tuple[str, int]]:
     """Copy each table to ``<backup_root>/backup/<name>/ds=<day>``, replacing that day's backup.
 
-    Returns, per table, the backup path and the number of rows copied.
+    ``versions`` maps a table to the version directory to copy (the one a run just
+    published), so concurrent runs of different days never back up each other's tables;
+    without it the table's current catalog version is copied. Returns (path, rows) per table.
     """
     copies = {}
     for name in names:
         path = layer_path(backup_root, "backup", name, ds)
-        spark.table(name).write.mode("overwrite").parquet(path)
+        source = spark.read.parquet(versions[name]) if versions and name in versions else spark.table(name)
+        source.write.mode("overwrite").parquet(path)
         copies[name] = (path, parquet_rows(spark, path))
     return copies
 
