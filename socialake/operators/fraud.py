@@ -40,17 +40,26 @@ def fraud_pattern_accounts(users: DataFrame, relationships: DataFrame, purchases
 
     keyed_users = users.select("id", "email", entity_uuid("user", "id").alias("user_id"))
     valid = purchases.where(F.col("amount").isNotNull() & ~F.isnan("amount") & F.col("user_id").isNotNull())
-    with_id = valid.join(keyed_users.select("id", "user_id"), "user_id")
-    rapid = with_id.where(F.col("purchase_time").isNotNull()).groupBy(
-        "id", F.floor(F.unix_micros("purchase_time") / F.lit(600_000_000)).alias("_b")
-    ).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= lim["rapid_purchases"])
+    # Purchase patterns are reduced per user UUID first; only the small per-user results
+    # meet the accounts table, so a busy account never concentrates a join task.
     money = F.col("amount").cast("decimal(20,2)")
-    refunds = with_id.groupBy("id").agg(
+    bursts = valid.where(F.col("purchase_time").isNotNull()).groupBy(
+        "user_id", F.floor(F.unix_micros("purchase_time") / F.lit(600_000_000)).alias("_b")
+    ).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= lim["rapid_purchases"]).select("user_id").distinct()
+    per_user = valid.groupBy("user_id").agg(
         F.count_if(money < 0).alias("refunds"),
         F.sum(F.when(money < 0, -money)).alias("refunded"),
         F.sum(F.when(money > 0, money)).alias("gross"),
-    ).where((F.col("refunds") >= 3) & (F.col("refunded") >= F.col("gross") * F.lit(lim["refund_share"])))
-    outliers = with_id.where(F.col("amount") >= lim["outlier_amount"])
+        F.max("amount").alias("largest"),
+    )
+    refund_users = per_user.where(
+        (F.col("refunds") >= 3) & (F.col("refunded") >= F.coalesce(F.col("gross"), F.lit(0)) * F.lit(lim["refund_share"]))
+    ).select("user_id")
+    outlier_users = per_user.where(F.col("largest") >= lim["outlier_amount"]).select("user_id")
+    to_id = keyed_users.select("id", "user_id")
+    rapid = bursts.join(to_id, "user_id")
+    refunds = refund_users.join(to_id, "user_id")
+    outliers = outlier_users.join(to_id, "user_id")
     shared = users.where(F.col("email").isNotNull()).select("id", normalize_email("email").alias("_m"))
     mailbox = shared.groupBy("_m").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     shared_mailbox = shared.join(mailbox, "_m", "left_semi")
