@@ -11,6 +11,7 @@ from socialake.operators import notifications as nt
 from socialake.operators import reports as rp
 from socialake.operators import sessions as ss
 from socialake.plans import defaults
+from socialake.plans.parallel import each
 from socialake.session import lake_root_for
 from socialake.sources.lake import write_layer
 from socialake.sources.tables import read_table
@@ -75,15 +76,17 @@ def clean_users_minimal(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_rejections(spark: SparkSession, root: str, as_of=defaults.AS_OF, ds=defaults.RUN_DAY) -> DataFrame:
     """Rows removed by each cleaning, by first rule; the removed rows go to ``quarantine/<table>/ds=<day>``."""
     lake = lake_root_for(spark, root)
-    counts = []
-    for table in cl.CLEANERS:
+
+    def quarantine(table: str) -> str:
         annotated = cl.annotate_rejections(table, read_table(spark, root, table), as_of)
-        path = write_layer(annotated.where(F.col("reason").isNotNull()), lake, "quarantine", table, ds)
-        removed = spark.read.parquet(path)
-        counts.append(
-            removed.groupBy("reason").agg(F.count(F.lit(1)).alias("rows_removed"))
-            .select(F.lit(table).alias("table_name"), "reason", "rows_removed")
-        )
+        return write_layer(annotated.where(F.col("reason").isNotNull()), lake, "quarantine", table, ds)
+
+    paths = each(quarantine, list(cl.CLEANERS))
+    counts = [
+        spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows_removed"))
+        .select(F.lit(table).alias("table_name"), "reason", "rows_removed")
+        for table, path in zip(cl.CLEANERS, paths)
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
