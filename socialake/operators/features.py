@@ -189,3 +189,6 @@ def save_click_model(spark: SparkSession, model, path: str, auc: float, examples
     model.write().overwrite().save(f"{path}/model")
     doc = {"features": FEATURE_DEFINITIONS, "numeric": NUMERIC_FEATURES, "evaluation_auc": auc, "evaluation_examples": examples}
     spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "definition string").coalesce(1).write.mode("overwrite").text(f"{path}/features")
+    spark.createDataFrame([(auc, examples)], "evaluation_auc double, evaluation_examples bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/metrics"
+    )

@@ -79,7 +79,8 @@ def cleaning_rejections(spark: SparkSession, root: str, as_of=defaults.AS_OF, ds
 
     def quarantine(table: str) -> str:
         annotated = cl.annotate_rejections(table, read_table(spark, root, table), as_of)
-        return write_layer(annotated.where(F.col("reason").isNotNull()), lake, "quarantine", table, ds)
+        removed = annotated.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(table))
+        return write_layer(removed, lake, "quarantine", table, ds)
 
     paths = each(quarantine, list(cl.CLEANERS))
     counts = [
