@@ -61,3 +61,25 @@ def group_message_peaks(messages: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("messages"))
     best = top_k_per_key(hours, ["group_id"], [F.col("messages").desc(), F.col("_h").asc()], 1, "_h")
     return best.select("group_id", F.timestamp_micros(F.col("_h") * F.lit(3_600_000_000)).alias("peak_hour"), "messages")
+
+
+def follow_reciprocity(edges: DataFrame) -> DataFrame:
+    """Per following user: distinct accounts followed, how many follow back, and the share.
+
+    Distinct FOLLOW pairs (self-loops ignored) are keyed by their unordered pair with a
+    direction flag, so one aggregation tells for every pair which directions exist; no
+    self-join is needed and a much-followed account only adds rows, not pairs.
+    """
+    follows = edges.where((F.col("relationship_type") == "FOLLOW") & (F.col("from_user_id") != F.col("to_user_id"))).select(
+        F.col("from_user_id").alias("u"), F.col("to_user_id").alias("v")
+    ).distinct()
+    keyed = follows.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"), (F.col("u") < F.col("v")).alias("_ab"))
+    pairs = keyed.groupBy("a", "b").agg(
+        F.max(F.col("_ab").cast("int")).alias("ab"), F.max((~F.col("_ab")).cast("int")).alias("ba")
+    )
+    both = (F.col("ab") == 1) & (F.col("ba") == 1)
+    per_direction = pairs.where(F.col("ab") == 1).select(F.col("a").alias("user_id"), both.cast("int").alias("back")).unionByName(
+        pairs.where(F.col("ba") == 1).select(F.col("b").alias("user_id"), both.cast("int").alias("back"))
+    )
+    per_user = per_direction.groupBy("user_id").agg(F.count(F.lit(1)).alias("follows"), F.sum("back").cast("bigint").alias("followed_back"))
+    return per_user.withColumn("reciprocity", F.col("followed_back").cast("double") / F.col("follows").cast("double"))

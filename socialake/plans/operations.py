@@ -170,3 +170,10 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFra
 def approx_group_senders(spark: SparkSession, root: str) -> DataFrame:
     """Messages and estimated distinct senders per group."""
     return ap.approx_group_senders(read_table(spark, root, "group_messages"))
+
+
+def follow_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: accounts followed, how many of them follow back, and the share."""
+    from socialake.operators.engagement import follow_reciprocity as measure
+
+    return measure(read_table(spark, root, "relationships"))
