@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialake.functions.time import utc_date
+from socialake.functions.time import utc_date, utc_hour
 from socialake.operators.timeline import BEFORE_EXCLUSIVE, range_totals
 from socialake.operators.topk import top_k_per_key
 
@@ -83,3 +83,25 @@ def follow_reciprocity(edges: DataFrame) -> DataFrame:
     )
     per_user = per_direction.groupBy("user_id").agg(F.count(F.lit(1)).alias("follows"), F.sum("back").cast("bigint").alias("followed_back"))
     return per_user.withColumn("reciprocity", F.col("followed_back").cast("double") / F.col("follows").cast("double"))
+
+
+def session_funnel_by_hour(sessions: DataFrame) -> DataFrame:
+    """Per UTC hour of session start: sessions and the shares that ended within 5, 15 and 60 minutes.
+
+    ``sessions`` are :func:`socialake.operators.sessions.session_pairs` rows; a session ends
+    within N minutes when its duration is between 0 and N minutes inclusive (an end stamped
+    before the start counts for none).
+    """
+    micros = (F.col("duration").cast("decimal(24,6)") * F.lit(1_000_000)).cast("bigint")
+
+    def within(minutes: int):
+        return F.count_if((micros >= 0) & (micros <= F.lit(minutes * 60_000_000))).alias(f"_w{minutes}")
+
+    per_hour = sessions.groupBy(utc_hour("session_start").alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"), within(5), within(15), within(60)
+    )
+    total = F.col("sessions").cast("double")
+    return per_hour.select(
+        "hour", "sessions",
+        (F.col("_w5") / total).alias("within_5m"), (F.col("_w15") / total).alias("within_15m"), (F.col("_w60") / total).alias("within_60m"),
+    )

@@ -267,3 +267,10 @@ def group_message_peaks(spark: SparkSession, root: str) -> DataFrame:
     from socialake.operators.engagement import group_message_peaks as measure
 
     return measure(read_table(spark, root, "group_messages"))
+
+
+def session_funnel_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC start hour: sessions and the shares that ended within 5, 15 and 60 minutes."""
+    from socialake.operators.engagement import session_funnel_by_hour as measure
+
+    return measure(session_pairs(spark, root))
