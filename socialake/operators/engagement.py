@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialake.functions.time import utc_date, utc_hour
+from socialake.functions.ids import entity_uuid
+from socialake.functions.time import utc_date, utc_hour, week_start
 from socialake.operators.timeline import BEFORE_EXCLUSIVE, range_totals
 from socialake.operators.topk import top_k_per_key
 
@@ -105,3 +106,31 @@ def session_funnel_by_hour(sessions: DataFrame) -> DataFrame:
         "hour", "sessions",
         (F.col("_w5") / total).alias("within_5m"), (F.col("_w15") / total).alias("within_15m"), (F.col("_w60") / total).alias("within_60m"),
     )
+
+
+def purchase_repeat_rate(users: DataFrame, purchases: DataFrame, days: int = 30) -> DataFrame:
+    """Per signup week: buyers, buyers who bought again within ``days`` days of their first purchase, and the rate.
+
+    ``purchases`` are cleaned. Each buyer's first purchase time is a partial aggregate;
+    purchases in (first, first + days] are the difference of two "at or before" counts
+    from bucketed range totals, so a heavy buyer's history is never sorted in one task.
+    Accounts without a creation time form their own (null) cohort.
+    """
+    timed = purchases.where(F.col("user_id").isNotNull() & F.col("purchase_time").isNotNull()).select("user_id", "purchase_time")
+    first = timed.groupBy("user_id").agg(F.min("purchase_time").alias("first_at"))
+    tick = F.expr("INTERVAL '0.000001' SECOND")
+    window = F.expr(f"INTERVAL {days} DAYS")
+    at_first = first.select("user_id", (F.col("first_at") + tick).alias("t"))
+    at_end = first.select("user_id", (F.col("first_at") + window + tick).alias("t"))
+    upto_first = range_totals(at_first, timed, ["user_id"], "t", "purchase_time", {"n": F.lit(1)}, direction=BEFORE_EXCLUSIVE)
+    upto_end = range_totals(at_end, timed, ["user_id"], "t", "purchase_time", {"n": F.lit(1)}, direction=BEFORE_EXCLUSIVE)
+    repeats = (
+        first.withColumn("t", F.col("first_at") + tick).join(upto_first.withColumnRenamed("n", "n_first"), ["user_id", "t"], "left")
+        .drop("t").withColumn("t", F.col("first_at") + window + tick).join(upto_end.withColumnRenamed("n", "n_end"), ["user_id", "t"], "left")
+        .select("user_id", ((F.coalesce("n_end", F.lit(0)) - F.coalesce("n_first", F.lit(0))) > 0).cast("int").alias("repeat"))
+    )
+    cohorts = users.select(entity_uuid("user", "id").alias("user_id"), week_start(utc_date("created_at")).alias("cohort_week"))
+    per_week = cohorts.join(repeats, "user_id").groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("repeat").cast("bigint").alias("repeat_buyers")
+    )
+    return per_week.withColumn("repeat_rate", F.col("repeat_buyers").cast("double") / F.col("buyers").cast("double"))

@@ -274,3 +274,10 @@ def session_funnel_by_hour(spark: SparkSession, root: str) -> DataFrame:
     from socialake.operators.engagement import session_funnel_by_hour as measure
 
     return measure(session_pairs(spark, root))
+
+
+def purchase_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per signup week: buyers, those who bought again within 30 days of their first purchase, and the rate."""
+    from socialake.operators.engagement import purchase_repeat_rate as measure
+
+    return measure(read_table(spark, root, "app_users"), clean_user_purchases(spark, root))
