@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialake.functions.ids import entity_uuid
-from socialake.functions.time import utc_date, utc_hour, week_start
+from socialake.functions.time import utc_date, utc_hour, utc_timestamp, week_start
 from socialake.operators.timeline import BEFORE_EXCLUSIVE, range_totals
 from socialake.operators.topk import top_k_per_key
 
@@ -134,3 +134,21 @@ def purchase_repeat_rate(users: DataFrame, purchases: DataFrame, days: int = 30)
         F.count(F.lit(1)).alias("buyers"), F.sum("repeat").cast("bigint").alias("repeat_buyers")
     )
     return per_week.withColumn("repeat_rate", F.col("repeat_buyers").cast("double") / F.col("buyers").cast("double"))
+
+
+def churned_users(users: DataFrame, events: DataFrame, first_start, split, end) -> DataFrame:
+    """Accounts with session events in [first_start, split) and none in [split, end), with their last session date.
+
+    One aggregation per user (partial counts before the shuffle), then a join of the
+    churned user ids to the accounts.
+    """
+    t = F.col("event_time")
+    a, b, c = utc_timestamp(first_start), utc_timestamp(split), utc_timestamp(end)
+    per_user = events.where(F.col("user_id").isNotNull() & t.isNotNull()).groupBy("user_id").agg(
+        F.count_if((t >= a) & (t < b)).alias("_before"),
+        F.count_if((t >= b) & (t < c)).alias("_after"),
+        F.max(F.when((t >= a) & (t < b), t)).alias("_last"),
+    )
+    gone = per_user.where((F.col("_before") > 0) & (F.col("_after") == 0)).select("user_id", utc_date("_last").alias("last_session_date"))
+    keyed = users.select("id", "email", entity_uuid("user", "id").alias("user_id"))
+    return keyed.join(gone, "user_id").select("id", "email", "last_session_date")

@@ -281,3 +281,12 @@ def purchase_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     from socialake.operators.engagement import purchase_repeat_rate as measure
 
     return measure(read_table(spark, root, "app_users"), clean_user_purchases(spark, root))
+
+
+def churned_users(
+    spark: SparkSession, root: str, first_start: str = "2024-03-01", split: str = "2024-04-01", end: str = "2024-05-01"
+) -> DataFrame:
+    """Accounts active in the first part of the period and not in the second, with their last session date."""
+    from socialake.operators.engagement import churned_users as measure
+
+    return measure(read_table(spark, root, "app_users"), read_table(spark, root, "user_session_events"), first_start, split, end)
