@@ -122,25 +122,38 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(adjacency: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Component of every node of an undirected graph, labelled by its smallest node id.
-
-    ``adjacency`` holds (src, dst) in both directions. Each round takes the smallest label
-    among a node and its neighbours, then jumps each label to its own label (pointer
-    jumping), which shortens long chains geometrically. Labels are checkpointed each round.
+def component_labels(links: DataFrame) -> DataFrame:
+    """Smallest reachable node id of every node that has a link: columns ``id`` and ``label``.
+
+    ``links`` holds (src, dst) pairs in either direction; repeats and self-loops do no harm.
+    Each round rewires every node to the smallest id among its neighbours, first from the
+    larger side of its links and then from the smaller, until each component is a star
+    around its smallest id. A chain of n nodes takes about log n rounds. Rounds join on
+    node ids, never on the label that a whole component shares, and the loop ends only when
+    nothing changes, so no partial labels are ever returned.
     """
-    nodes = adjacency.select(F.col("src").alias("id")).distinct()
-    labels = _checkpointed(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iterations):
-        neighbour = adjacency.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
-        lowest = neighbour.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        pointer = lowest.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
-        jumped = lowest.join(pointer, "label", "left").select("id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        new_labels = _checkpointed(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+    hi, lo = F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    stars = _checkpointed(links.where(F.col("src") != F.col("dst")).select(hi, lo).distinct())
+    seen = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        lowest = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("_m"))
+        outward = both.join(lowest, "hi").where(F.col("lo") > F.col("hi")).select(F.col("lo").alias("hi"), F.col("_m").alias("lo")).distinct()
+        centre = outward.groupBy("hi").agg(F.min("lo").alias("_m"))
+        inward = outward.join(centre, "hi").where(F.col("lo") != F.col("_m")).select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+        stars = _checkpointed(centre.withColumnRenamed("_m", "lo").unionByName(inward).distinct())
+        now = tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
+        if now == seen:
             break
+        seen = now
+    return stars.select(F.col("hi").alias("id"), F.col("lo").alias("label")).unionByName(
+        stars.select(F.col("lo").alias("id"), F.col("lo").alias("label")).distinct()
+    )
+
+
+def connected_components(adjacency: DataFrame) -> DataFrame:
+    """Component and component size of every node of an undirected graph, by :func:`component_labels`."""
+    labels = component_labels(adjacency)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("component_id"), F.col("component_size").cast("bigint")

@@ -47,6 +47,14 @@ def test_components_match_union_find(spark):
     assert 103 not in got
 
 
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(i, i + 1, "FRIEND", 1) for i in range(1, 400)]
+    hub = [(1000, 1000 + i, "FRIEND", 1) for i in range(1, 300)]
+    rows = gr.friend_components(_edges(spark, chain + hub)).collect()
+    assert {(r.component_id, r.component_size) for r in rows} == {(1, 400), (1000, 300)}
+    assert len(rows) == 700
+
+
 def test_pagerank_matches_power_iteration(spark):
     rows = _random_graph(2)
     got = {r.user_id: r.rank for r in gr.user_pagerank(spark, _edges(spark, rows)).collect()}
