@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialake.llm.text import blocks, find_words, shingles, text_bytes
+from socialake.llm.sizes import sendable
 from socialake.operators.graph import component_labels
 from socialake.session import ensure_checkpoint_dir
 
@@ -108,25 +109,19 @@ def document_prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, n long, k1 long, k2 long, prefix array<long>")
 
 
-def _full_sets(docs: DataFrame, classes: DataFrame, k: int) -> DataFrame:
-    """The whole shingle set of each class, read from the text of its first document."""
+def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose whole sets are similar enough.
+
+    A class's set is built anew from the text of its first document, and only for classes that
+    stand in a pair, so whole sets are never stored for the corpus.
+    """
 
     def build(batches):
         for batch in batches:
             found = [values for _, values in _sets(batch, k)]
-            keys = [_set_key(values) for values in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array([a for a, _ in keys], pa.int64()), pa.array([v.tobytes() for v in found], pa.binary())],
-                names=["cid", "k1", "items"],
-            )
-
-    wanted = docs.select("doc_id", "text").join(classes.select(F.col("cid").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    built = wanted.mapInArrow(build, "cid long, k1 long, items binary")
-    return built.join(classes.select("cid", "k1"), ["cid", "k1"], "left_semi").dropDuplicates(["cid"]).select("cid", "items")
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+            same = [_set_key(values)[0] == key for values, key in zip(found, batch.column("k1").to_pylist())]
+            built = pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array([v.tobytes() for v in found], pa.binary())], names=["cid", "items"])
+            yield built.filter(pa.array(same, pa.bool_()))
 
     def compare(batches):
         for batch in batches:
@@ -139,9 +134,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.distinct().checkpoint()
+    named = pairs.select(F.col("a").alias("cid")).unionByName(pairs.select(F.col("b").alias("cid"))).distinct()
+    wanted = classes.select("cid", "k1").join(named, "cid").select(F.col("cid").alias("doc_id"), "k1").checkpoint()
+    sets = docs.select("doc_id", "text").join(sendable(wanted), "doc_id").mapInArrow(build, "cid long, items binary").checkpoint()
     left = sets.select(F.col("cid").alias("a"), F.col("items").alias("left"))
     right = sets.select(F.col("cid").alias("b"), F.col("items").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
 def _may_match(percent: int, left: str, right: str):
@@ -174,25 +173,22 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     groups = classes.groupBy("gkey", "n").agg(F.min(F.struct("cid", "prefix")).alias("_g"), F.count(F.lit(1)).alias("members"))
     groups = groups.select("gkey", "n", F.col("_g.cid").alias("gid"), F.col("_g.prefix").alias("prefix"), "members")
     entries = groups.select("gid", "n", F.posexplode("prefix").alias("i", "shingle")).select("shingle", F.struct("i", "n", "gid").alias("e"))
-    shared = entries.groupBy("shingle").agg(F.min("e").alias("centre"), F.count(F.lit(1)).alias("_c")).where("_c > 1").drop("_c")
+    # Counting moves only the shingles; most stand alone and their entries go before the rest is compared.
+    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("shingle")
     entries = entries.join(shared, "shingle").checkpoint()
+    entries = entries.join(entries.groupBy("shingle").agg(F.min("e").alias("centre")), "shingle").checkpoint()
     member = classes.join(groups.where("members > 1").select("gkey", "n", "gid"), ["gkey", "n"]).select("gid", "cid")
     alone = groups.where("members = 1").select("gid", F.col("gid").alias("cid"))
     members = member.unionByName(alone).checkpoint()
 
-    active = entries.select(F.col("e.gid").alias("gid")).distinct().join(members, "gid").select("cid")
-    active = active.unionByName(member.select("cid")).distinct()
-    sets = _full_sets(docs, classes.join(active, "cid", "left_semi"), k).checkpoint()
-
     # First pass: the central group of each shingle against every other group that holds it.
     centres = (
         entries.where((F.col("e.gid") != F.col("centre.gid")) & _may_match(percent, "centre", "e"))
         .select(F.col("centre.gid").alias("a"), F.col("e.gid").alias("gid"))
         .unionByName(member.select(F.col("gid").alias("a"), "gid").distinct())
-        .distinct()
     )
     first = centres.join(members, "gid").where(F.col("a") != F.col("cid")).select("a", F.col("cid").alias("b"))
-    links = _linked(first, sets, percent).checkpoint()
+    links = _linked(first, docs, classes, k, percent).checkpoint()
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     # Second pass: pairs of groups that share a shingle and are not wholly connected yet.
@@ -214,7 +210,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     )
     a, b = (labelled.select(F.col("gid").alias(f"g{s}"), F.col("cid").alias(s), F.col("label").alias(f"l{s}")) for s in ("a", "b"))
     second = group_pairs.join(a, "ga").join(b, "gb").where((F.col("la") != F.col("lb")) & ((F.col("ga") != F.col("gb")) | (F.col("a") < F.col("b"))))
-    more = _linked(second.select("a", "b"), sets, percent).checkpoint()
+    more = _linked(second.select("a", "b"), docs, classes, k, percent).checkpoint()
     edges = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     final = component_labels(edges).withColumnRenamed("id", "cid")
 

@@ -79,9 +79,11 @@ def repeated_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     lines = _with_shingles(_lines(docs), table, k).select("k1", "k2", "at", F.size("items").alias("n"), F.slice("items", F.lit(1), keep).alias("prefix"))
     # Equal lines are one class, which stands at their first place.
     classes = lines.groupBy("k1", "k2").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).checkpoint()
-    entries = classes.select("at", "n", F.posexplode("prefix").alias("i", "item")).select("item", F.struct("at", "i", "n").alias("e"))
-    shared = entries.groupBy("item").agg(F.min("e").alias("first"), F.count(F.lit(1)).alias("_c")).where("_c > 1").drop("_c")
-    entries = entries.join(shared, "item").checkpoint()
+    entries = classes.select("at.doc_id", "at.line", "n", F.posexplode("prefix").alias("i", "item"))
+    # Counting moves only the shingles; most stand alone and their entries go before the rest is compared.
+    shared = entries.groupBy("item").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("item")
+    entries = entries.join(shared, "item").select("item", F.struct(F.struct("doc_id", "line").alias("at"), "i", "n").alias("e")).checkpoint()
+    entries = entries.join(entries.groupBy("item").agg(F.min("e").alias("first")), "item").checkpoint()
 
     # Most repeats match the earliest line that shares a shingle; the others look at all earlier ones.
     to_first = entries.where((F.col("e.at") > F.col("first.at")) & _may_match(percent, "first", "e"))
@@ -105,7 +107,7 @@ def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     doc_id stay as they are. Rows that repeat a doc_id are read as one document, so a line
     that stands in the same place of both is no repeat. An empty table gives an empty result.
     """
-    gone = repeated_lines(docs, **options).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = sendable(repeated_lines(docs, **options).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")).checkpoint())
     rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     columns = [c for c in docs.columns if c not in ("text", "removed_lines")]
     return docs.select(*columns, "text").join(gone, "doc_id", "left").select(
