@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Namespace UUID of the entity ids used by the event tables.
 ENTITY_NAMESPACE = "f47ac10b-58cc-4372-a567-0e02b2c3d479"
 
-_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _col(c):

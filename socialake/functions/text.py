@@ -9,10 +9,10 @@ _VISIBLE = r"(?U)[^\s\x{1c}-\x{1f}]"
 
 # Well-formed email: no white space, one @, a non-empty local part, then two or more
 # non-empty dot-separated labels.
-_EMAIL = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$"
+_EMAIL = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+\z"
 
 # Leading and trailing Unicode white space.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def _col(c):

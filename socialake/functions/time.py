@@ -83,15 +83,19 @@ def zero_interval() -> Column:
 def parse_timestamp(col, strict: bool = False, fmt: str | None = None) -> Column:
     """Text to timestamp. Lenient parsing gives null for bad input; strict parsing raises.
 
+    Text without a zone is read as UTC, whatever the session's time zone.
+
     Text must start with a date: a bare time of day would otherwise be read as that time today.
     """
     c = _col(col)
     dated = c.rlike(r"^\s*\d{4}-\d{2}-\d{2}")
+    zoned = c.rlike(r"\d:\d{2}.*([zZ]|[+-]\d{1,2}(:?\d{2})*|[A-Za-z]{3,}[A-Za-z/_+-]*\d*)\s*\z")
+    utc = lambda parsed: F.when(zoned, parsed).otherwise(F.from_utc_timestamp(parsed, F.current_timezone()))
     if strict:
         parsed = F.to_timestamp(c, fmt) if fmt else F.to_timestamp(c)
-        return F.when(c.isNull(), F.lit(None)).otherwise(F.when(dated, parsed).otherwise(F.raise_error(F.concat(F.lit("not a timestamp: "), c))))
+        return F.when(c.isNull(), F.lit(None)).otherwise(F.when(dated, utc(parsed)).otherwise(F.raise_error(F.concat(F.lit("not a timestamp: "), c))))
     parsed = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
-    return F.when(dated, parsed)
+    return F.when(dated, utc(parsed))
 
 
 def duration_minutes(interval) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from socialake.functions.time import interval_micros, utc_date
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches as a power of two. They hold few values exactly and grow
+# with what they hold, so small groups stay exact and cheap; large ones are off by under 1%.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -17,7 +18,7 @@ def approx_daily_active_users(events: DataFrame) -> DataFrame:
     """Per UTC date: estimated distinct users among events with a user and a time (any type)."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     return rows.groupBy(utc_date("event_time").alias("date")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("bigint").alias("approx_users")
     )
 
 
@@ -37,5 +38,5 @@ def approx_session_duration_quantiles(sessions: DataFrame) -> DataFrame:
 def approx_group_senders(messages: DataFrame) -> DataFrame:
     """Per group: exact message rows and estimated distinct senders."""
     return messages.where(F.col("group_id").isNotNull()).groupBy("group_id").agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("approx_senders")
+        F.count(F.lit(1)).alias("messages"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("bigint").alias("approx_senders")
     )

@@ -40,6 +40,7 @@ def fraud_pattern_accounts(users: DataFrame, relationships: DataFrame, purchases
 
     keyed_users = users.select("id", "email", entity_uuid("user", "id").alias("user_id"))
     valid = purchases.where(F.col("amount").isNotNull() & ~F.isnan("amount") & F.col("user_id").isNotNull())
+    valid = valid.dropDuplicates(["purchase_id"])  # one purchase delivered twice is still one
     # Purchase patterns are reduced per user UUID first; only the small per-user results
     # meet the accounts table, so a busy account never concentrates a join task.
     money = F.col("amount").cast("decimal(20,2)")

@@ -172,7 +172,6 @@ def pagerank(
     tolerance: float = 1e-9,
     max_iterations: int = 400,
     rounds_per_check: int = 20,
-    edges_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of a directed graph given as distinct (src, dst) pairs without self-loops.
 
@@ -191,15 +190,8 @@ def pagerank(
     if n == 0:
         return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank")).limit(0)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    # Edges are stored hash-partitioned by source like the rank vector (hash of id), so each
-    # round's join reuses that layout and only the sum per destination shuffles. The number
-    # of partitions follows the edge count (about a million edges each), capped by the
-    # session's shuffle partitions.
-    pairs = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(limit, -(-pairs.count() // edges_per_partition)))
-    weighted = _checkpointed(pairs.repartition(parts, "src"))
-    teleport = nodes.select("id", F.lit((1.0 - damping) / n).alias("x")).repartition(parts, "id")
+    weighted = _checkpointed(edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w")))
+    teleport = nodes.select("id", F.lit((1.0 - damping) / n).alias("x"))
     x = _checkpointed(teleport)
     previous = None
     for done in range(0, max_iterations, rounds_per_check):
@@ -207,7 +199,8 @@ def pagerank(
             flow = weighted.join(x.withColumnRenamed("id", "src"), "src").select(
                 F.col("dst").alias("id"), (F.col("x") * F.col("_w")).alias("x")
             )
-            x = flow.unionByName(teleport).repartition(parts, "id").groupBy("id").agg(F.sum("x").alias("x"))
+            # Ranks are summed per target within each task before they move, so a popular node is no hot key.
+            x = flow.unionByName(teleport).groupBy("id").agg(F.sum("x").alias("x"))
         x = _checkpointed(x)
         total = x.agg(F.sum("x")).first()[0]
         current = x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
@@ -216,9 +209,9 @@ def pagerank(
                 F.sum(F.abs(F.col("rank") - F.col("_old")))
             ).first()[0]
             if delta < tolerance:
-                break
+                return current.select(F.col("id").alias("user_id"), "rank")
         previous = _checkpointed(current)
-    return current.select(F.col("id").alias("user_id"), "rank")
+    raise RuntimeError(f"ranks still moved by more than {tolerance} after {max_iterations} rounds")
 
 
 def user_pagerank(spark: SparkSession, edges: DataFrame) -> DataFrame:

@@ -32,13 +32,19 @@ def table_location(spark: SparkSession, name: str) -> str:
 _CATALOG_LOCK = threading.Lock()
 
 
-def _register(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
+def _register(spark: SparkSession, name: str, path: str, schema: StructType, partition_col: str | None = None) -> None:
     with _CATALOG_LOCK:
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         else:
-            spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
-        if partitioned:
+            # The columns are declared: an empty result has no file to infer them from.
+            layout = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+            spark.sql(f"CREATE TABLE {_quote(name)} ({_columns(schema)}) USING parquet {layout} LOCATION '{path}'")
+        if partition_col:
             spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
 
@@ -57,7 +63,7 @@ def publish_table(
     typed = conform(df, schema)
     laid_out = typed.repartitionByRange(partition_col, *cluster_cols).sortWithinPartitions(partition_col, *cluster_cols)
     laid_out.write.partitionBy(partition_col).parquet(path)
-    _register(spark, name, path, partitioned=True)
+    _register(spark, name, path, typed.schema, partition_col)
     return path, parquet_rows(spark, path)
 
 
@@ -84,7 +90,7 @@ def create_if_absent(spark: SparkSession, df: DataFrame, name: str, warehouse_ro
             return False
     path = f"{warehouse_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    _register(spark, name, path, partitioned=False)
+    _register(spark, name, path, df.schema)
     return True
 
 
@@ -98,7 +104,7 @@ def snapshot_tables(spark: SparkSession, names, backup_root: str, ds, versions:
     copies = {}
     for name in names:
         path = layer_path(backup_root, "backup", name, ds)
-        source = spark.read.parquet(versions[name]) if versions and name in versions else spark.table(name)
+        source = spark.read.schema(spark.table(name).schema).parquet(versions[name]) if versions and name in versions else spark.table(name)
         source.write.mode("overwrite").parquet(path)
         copies[name] = (path, parquet_rows(spark, path))
     return copies
