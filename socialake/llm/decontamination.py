@@ -98,4 +98,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverag
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item; rows with a null id stay."""
-    return docs.join(contaminated(docs, benchmark, **options).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = contaminated(docs, benchmark, **options).select("doc_id").distinct().checkpoint()
+    return docs.join(sendable(found), "doc_id", "left_anti").select(*docs.columns)

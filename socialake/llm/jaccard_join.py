@@ -225,5 +225,5 @@ def keep_one_per_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
 
     Rows with a null id stay. A ``doc_id`` that is repeated keeps all its rows.
     """
-    copies = similar_documents(docs, k, percent).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = similar_documents(docs, k, percent).where(F.col("component_id") != F.col("doc_id")).select("doc_id").checkpoint()
+    return docs.join(sendable(copies), "doc_id", "left_anti").select(*docs.columns)

@@ -82,7 +82,8 @@ def fit_language(docs: DataFrame, sample: int = 3_000, sequences: int = 6_000, l
     Training sequences switch languages: each is put together from spans of 4 to 24 words of
     random documents, every word labelled with its document's language.
     """
-    chosen = bounded_sample(docs.where("text IS NOT NULL AND lang IS NOT NULL"), sample)
+    usable = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    chosen = bounded_sample(usable, usable.select("doc_id"), sample)
     rows = sorted((r["doc_id"], r["lang"], r["text"]) for r in chosen.select("doc_id", "lang", "text").collect())
     languages = sorted({lang for _, lang, _ in rows})
     if not rows:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from socialake.llm.text import blocks, find_words, text_bytes
 from socialake.llm.training import Adam, bounded_sample
@@ -122,15 +123,15 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(u[best] / p[best], 0.05, 0.98))
 
 
-def fit_quality(positives: DataFrame, unlabelled: DataFrame, sample: int = 20_000, hidden: int = 16, steps: int = 1_500, seed: int = 7) -> QualityModel | None:
-    """Fit the model on at most ``sample`` rows (doc_id, text) of each kind; None if either has none."""
+def fit_quality(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, sample: int = 20_000, hidden: int = 16, steps: int = 1_500, seed: int = 7) -> QualityModel | None:
+    """Fit the model on at most ``sample`` documents of each kind, given by doc_id; None if either has none."""
     schema = ", ".join(f"f{i} double" for i in range(FEATURES))
 
     def features(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in describe(batch.column("text")).T], names=[f"f{i}" for i in range(FEATURES)])
 
-    both = [bounded_sample(x, sample).select("text").mapInArrow(features, schema).toPandas().to_numpy() for x in (positives, unlabelled)]
+    both = [bounded_sample(docs, ids, sample).select("text").mapInArrow(features, schema).toPandas().to_numpy() for ids in (positives, unlabelled)]
     if not len(both[0]) or not len(both[1]):
         return None
     both = [np.random.default_rng(seed).permutation(x[np.lexsort(x.T)]) for x in both]
@@ -149,16 +150,17 @@ def fit_quality(positives: DataFrame, unlabelled: DataFrame, sample: int = 20_00
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``doc_id`` and ``quality_score`` (0 to 1) of every row, from its whole text.
+    """Every row with ``quality_score`` (0 to 1), from its whole text; a column of that name is replaced.
 
     Null and blank texts are scored like any other, from features that are all zero. Without
-    a model (no training text) every score is 0.5. Other columns are ignored.
+    a model (no training text) every score is 0.5. Rows are scored where they lie, without a join.
     """
 
     def score(batches):
         for batch in batches:
             features = describe(batch.column("text"))
             values = model.score(features) if model else np.full(len(features), 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(values, pa.float64())], names=["doc_id", "quality_score"])
+            yield batch.append_column("quality_score", pa.array(values, pa.float64()))
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, quality_score double")
+    docs = docs.drop("quality_score")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("quality_score", DoubleType())]))

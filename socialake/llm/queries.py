@@ -38,15 +38,14 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Model of good text, from rows outside fold 0 of 5 that are labelled good, and unlabelled text."""
     training = labels.where(fold("doc_id", 5) != 0)
-    good = documents.join(training.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    unlabelled = documents.join(labels.select("doc_id"), "doc_id", "left_anti")
-    return fit_quality(good, unlabelled)
+    unlabelled = documents.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
+    return fit_quality(documents, training.where("quality = 1").select("doc_id"), unlabelled)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, with the rows that no label was learned from marked."""
     documents = _table(spark, root, "documents")
-    scored = score_quality(documents, quality_model(documents, _table(spark, root, "labels")))
+    scored = score_quality(documents.select("doc_id", "text"), quality_model(documents, _table(spark, root, "labels")))
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= DECISION).cast("int").alias("predicted")
     )
@@ -94,7 +93,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside fold 2 of 4."""
     documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     training = labels.where((fold("doc_id", 4) != 2) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    scored = score_toxicity(documents, fit_toxicity(documents.select("doc_id", "text").join(training, "doc_id")))
+    scored = score_toxicity(documents, fit_toxicity(documents, training))
     return scored.select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= DECISION).cast("int").alias("predicted")
     )

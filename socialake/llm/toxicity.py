@@ -150,8 +150,8 @@ def _evidence(features: np.ndarray, which: np.ndarray, bounds: np.ndarray, label
     return (np.clip(np.log(shares[1] / shares[0]), -2, 4) * trust).astype(np.float32)
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 3_000, hidden: int = 8, epochs: int = 12, seed: int = 9) -> ToxicityModel | None:
-    """Fit on at most ``sample`` toxic and as many clean rows (doc_id, text, toxic); None without either.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3_000, hidden: int = 8, epochs: int = 12, seed: int = 9) -> ToxicityModel | None:
+    """Fit on at most ``sample`` toxic and as many clean documents, as ``labels`` (doc_id, toxic) has them; None without either.
 
     Evidence for the network's training comes from the other half of the rows, so it learns how
     far to trust it. Of each text it sees the window with the most evidence; of clean texts,
@@ -159,7 +159,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 3_000, hidden: int = 8, epoc
     """
     rows = []
     for toxic in (0, 1):
-        chosen = bounded_sample(labelled.where(f"toxic = {toxic} AND text IS NOT NULL"), sample)
+        chosen = bounded_sample(docs.where("text IS NOT NULL"), labels.where(f"toxic = {toxic}").select("doc_id"), sample)
         rows += sorted((r["doc_id"], r["text"], toxic) for r in chosen.select("doc_id", "text").collect())
     label = np.array([toxic for *_, toxic in rows], dtype=np.int64)
     if len(set(label.tolist())) < 2:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(docs: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, those whose ``doc_id`` hashes lowest: the same rows on every run.
+def bounded_sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
+    """Rows of at most ``limit`` of the documents that ``ids`` names, those whose ids hash lowest.
 
-    Only ids are compared; the other columns are read for the chosen rows alone. Rows with a
-    null id are left out.
+    The same rows are chosen on every run. Only ids are moved and compared; the other columns
+    are read for the chosen rows alone. Null ids are left out.
     """
     order = F.xxhash64("doc_id")
-    chosen = docs.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().orderBy(order, "doc_id").limit(limit)
+    chosen = docs.select("doc_id").join(ids, "doc_id", "left_semi").distinct().orderBy(order, "doc_id").limit(limit)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most `limit` ids
 
 
