@@ -62,7 +62,7 @@ def user_feature_table(
 EXAMPLE_STATES = ("SEEN", "CLICKED", "DELETED")
 
 FEATURE_DEFINITIONS = {
-    "content_rate": "click rate of the content among training notifications (leave-one-out for training rows), smoothed",
+    "content": "campaign name, as a category",
     "user_rate": "share of the user's notifications sent before this one that were clicked before it, smoothed",
     "prior_notifications": "log1p of the user's notifications sent before this one",
     "prior_sessions": "log1p of the user's session starts before this one",
@@ -114,21 +114,13 @@ def click_features(examples: DataFrame, notifications: DataFrame, sessions: Data
     counts = [c for c in ("n_prior", "c_prior", "s_prior", "m_prior", "p_prior", "s_week_start")]
     out = out.fillna(0, subset=counts)
 
-    train = out.where(F.col("sent_at") < cut)
-    rates = train.groupBy("content").agg(F.count(F.lit(1)).alias("_cn"), F.sum("clicked").alias("_cc"))
-    overall = train.agg(F.avg("clicked")).first()[0] or 0.0
-    smoothing = 10.0
-    with_rates = out.join(rates, "content", "left").fillna(0, subset=["_cn", "_cc"])
-    is_train = F.col("sent_at") < cut
-    own = F.when(is_train, F.col("clicked")).otherwise(F.lit(0))
-    own_n = F.when(is_train, F.lit(1)).otherwise(F.lit(0))
-    content_rate = (F.col("_cc") - own + F.lit(smoothing * overall)) / (F.col("_cn") - own_n + F.lit(smoothing))
-    user_rate = (F.col("c_prior") + F.lit(2.0 * overall)) / (F.col("n_prior") + F.lit(2.0))
-    return with_rates.select(
+    # Fixed smoothing: no feature depends on the label of its own or any later row.
+    user_rate = (F.col("c_prior") + F.lit(0.5)) / (F.col("n_prior") + F.lit(2.0))
+    return out.select(
         "notification_id",
         "sent_at",
         F.col("clicked").cast("double").alias("label"),
-        content_rate.alias("content_rate"),
+        "content",
         user_rate.alias("user_rate"),
         F.log1p("n_prior").alias("prior_notifications"),
         F.log1p("s_prior").alias("prior_sessions"),
@@ -136,23 +128,24 @@ def click_features(examples: DataFrame, notifications: DataFrame, sessions: Data
         F.log1p("m_prior").alias("prior_messages"),
         F.log1p("p_prior").alias("prior_purchases"),
         utc_hour("sent_at").alias("hour"),
-        is_train.alias("is_train"),
+        (F.col("sent_at") < cut).alias("is_train"),
     )
 
 
-NUMERIC_FEATURES = ["content_rate", "user_rate", "prior_notifications", "prior_sessions", "recent_sessions", "prior_messages", "prior_purchases"]
+NUMERIC_FEATURES = ["user_rate", "prior_notifications", "prior_sessions", "recent_sessions", "prior_messages", "prior_purchases"]
 
 
 def train_click_model(features: DataFrame):
     """Fit a logistic regression on the training rows; returns the fitted pipeline."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    encoder = OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["hour_vec"], outputCol="features")
+    indexer = StringIndexer(inputCol="content", outputCol="content_id", handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=["hour", "content_id"], outputCols=["hour_vec", "content_vec"], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["hour_vec", "content_vec"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
-    return Pipeline(stages=[encoder, assembler, model]).fit(features.where(F.col("is_train")))
+    return Pipeline(stages=[indexer, encoder, assembler, model]).fit(features.where(F.col("is_train")))
 
 
 def score_clicks(model, features: DataFrame) -> DataFrame:
