@@ -1,50 +1,95 @@
 """Remove lines that repeat an earlier line of the corpus, word for word or nearly so.
 
-An exact set-similarity join on the lines' five-word shingles: equal lines are one class;
-each class orders its shingles by rarity and joins on the few that any similar line must
-share, with length and position filters; the sets of the remaining pairs are compared whole.
+An exact set-similarity join on the lines' five-word shingles: lines with equal sets are one
+class; each class orders its shingles by rarity and joins on the few that any similar line
+must share, with length and position filters; the sets of the remaining pairs are compared
+whole. Shingles are cut from whole Arrow batches; Spark groups, joins and filters them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialake.llm.sizes import sendable
-from socialake.session import ensure_checkpoint_dir
-
-# Counters of the word frequency table; its size does not follow the corpus.
-COUNTERS = 1 << 12
+from socialake.llm.jaccard_join import TABLE_BITS, shingle_frequencies
+from socialake.llm.sizes import SENT_SHINGLES, sendable
+from socialake.llm.text import blocks, find_words, shingles, text_bytes
+from socialake.session import ensure_checkpoint_dir, new_run_folder
 
-_SPACE = r"[ \t\n\x0B\f\r]+"
 
+@dataclass
+class LineSets:
+    """Shingle sets of the lines of some texts: the row and number of each line, its items and where they start."""
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(at, body, k1, k2): every line with its place and 128 bits that identify its text."""
-    lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    return lines.select(F.struct("doc_id", "line").alias("at"), "body", F.xxhash64("body").alias("k1"), F.xxhash64(F.lit(1), "body").alias("k2"))
+    rows: np.ndarray
+    lines: np.ndarray
+    items: np.ndarray
+    bounds: np.ndarray
 
 
-def _word_frequencies(docs: DataFrame) -> Column:
-    """Number of words behind each counter, over all documents, as a constant array."""
-    words = docs.select(F.explode(F.split(F.lower("text"), _SPACE)).alias("w"))
-    counted = words.groupBy(F.xxhash64("w").bitwiseAND(COUNTERS - 1).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    counts = dict(counted.collect())  # COUNTERS rows at most
-    return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<bigint>")
+def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number within its text and first byte of every line of the texts at ``offsets``."""
+    breaks = np.flatnonzero(data[offsets[0] : offsets[-1]] == 10) + offsets[0]
+    rows = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, side="right") - 1])
+    starts = np.concatenate([offsets[:-1], breaks + 1])
+    order = np.lexsort((starts, rows))
+    rows = rows[order]
+    return rows, np.arange(len(rows)) - np.searchsorted(rows, rows), starts[order]
 
 
-def _with_shingles(lines: DataFrame, table: Column, k: int) -> DataFrame:
-    """Adds ``items``: the distinct k-word shingles of each line from rare to frequent; shorter lines go.
+def line_sets(column: pa.Array, table: np.ndarray, k: int) -> Iterator[LineSets]:
+    """Distinct shingles of every line of at least k words, from rare to frequent.
 
-    An item holds the count of its first word above 40 bits of hash, so sorting orders by
-    rarity: a shingle is never more frequent than any of its words.
+    An item holds the magnitude of its count in ``table`` above 58 bits of hash, so sorting
+    items orders them by rarity.
     """
-    words = F.transform(F.split(F.trim(F.lower("body")), _SPACE), lambda w: F.xxhash64(w))
-    lines = lines.withColumn("_h", words).where(F.size("_h") >= k)
-    item = lambda w, i: F.shiftleft(F.element_at(table, (w.bitwiseAND(COUNTERS - 1) + 1).cast("int")), 40).bitwiseOR(
-        F.xxhash64(w, *[F.get("_h", i + j) for j in range(1, k)]).bitwiseAND((1 << 40) - 1)
-    )
-    return lines.withColumn("items", F.sort_array(F.array_distinct(F.transform(F.slice("_h", F.lit(1), F.size("_h") - (k - 1)), item)))).drop("_h")
+    data, offsets = text_bytes(column)
+    for first, last in blocks(offsets):
+        rows, lines, starts = line_starts(data, offsets[first : last + 1])
+        words = find_words(data, np.append(starts, offsets[last]))
+        hashes, bounds = shingles(words, k)
+        long = np.diff(words.bounds) >= k
+        line = np.repeat(np.arange(len(rows)), np.diff(bounds))
+        hashes, line = hashes[long[line]], line[long[line]]
+        rarity = np.frexp(table[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.float64))[1].astype(np.uint64)
+        items = (rarity << np.uint64(58)) | (hashes >> np.uint64(6))
+        order = np.lexsort((items, line))
+        items, line = items[order], line[order]
+        new = np.ones(len(items), dtype=bool)
+        new[1:] = (items[1:] != items[:-1]) | (line[1:] != line[:-1])
+        items, line = items[new], line[new]
+        kept = np.flatnonzero(long)
+        yield LineSets(first + rows[kept], lines[kept], items, np.append(np.searchsorted(line, kept), len(items)))
+
+
+def _line_prefixes(docs: DataFrame, table, k: int, percent: int) -> DataFrame:
+    """Per line: its place, set size, 128 bits that identify its set, and the rarest items that a similar set must share."""
+
+    def describe(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").cast(pa.int64())
+            for found in line_sets(batch.column("text"), table.value, k):
+                if not len(found.rows):
+                    continue
+                n, starts = np.diff(found.bounds), found.bounds[:-1]
+                mixed = found.items * np.uint64(0xBF58476D1CE4E5B9)
+                low = np.add.reduceat(mixed ^ (mixed >> np.uint64(31)), starts)
+                high = np.add.reduceat(found.items ^ (found.items >> np.uint64(29)), starts)
+                keep = n + (-percent * n // 100) + 1
+                prefix = found.items[np.arange(len(found.items)) - np.repeat(starts, n) < np.repeat(keep, n)]
+                ends = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(found.rows)), pa.array(found.lines, pa.int32()), pa.array(n, pa.int32()), pa.array(low.astype(np.int64)), pa.array(high.astype(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix.astype(np.int64)))],
+                    names=["doc_id", "line", "n", "k1", "k2", "prefix"],
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, line int, n int, k1 long, k2 long, prefix array<long>")
 
 
 def _may_match(percent: int, left: str, right: str) -> Column:
@@ -54,16 +99,40 @@ def _may_match(percent: int, left: str, right: str) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (i <= n - least) & (j <= m - least)
 
 
-def _matches(pairs: DataFrame, docs: DataFrame, table: Column, k: int, percent: int) -> DataFrame:
-    """Of the pairs (earlier, later) of lines, the later lines whose whole sets are similar enough."""
+def _matches(pairs: DataFrame, docs: DataFrame, table, k: int, percent: int) -> DataFrame:
+    """Of the pairs (earlier, later) of lines, the later lines whose whole sets are similar enough.
+
+    Sets are built anew from the texts, and only for lines that stand in a pair.
+    """
+
+    def build(batches):
+        for batch in batches:
+            ids, wanted = batch.column("doc_id").to_pylist(), [set(lines) for lines in batch.column("wanted").to_pylist()]
+            for found in line_sets(batch.column("text"), table.value, k):
+                picked = [i for i, (row, line) in enumerate(zip(found.rows.tolist(), found.lines.tolist())) if line in wanted[row]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids[found.rows[i]] for i in picked], pa.int64()), pa.array(found.lines[picked] if picked else [], pa.int32()),
+                     pa.array([found.items[found.bounds[i] : found.bounds[i + 1]].tobytes() for i in picked], pa.binary())],
+                    names=["doc_id", "line", "items"],
+                )
+
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch.column("a"), batch.column("b")):
+                a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["doc_id", "line"]).filter(pa.array(keep, pa.bool_()))
+
     pairs = pairs.distinct().checkpoint()
-    places = pairs.select(F.col("earlier").alias("at")).unionByName(pairs.select(F.col("later").alias("at"))).distinct().checkpoint()
-    ids = places.select(F.col("at.doc_id").alias("doc_id")).distinct().checkpoint()
-    some = _lines(docs.select("doc_id", "text").join(sendable(ids), "doc_id", "left_semi")).join(sendable(places), "at", "left_semi")
-    sets = _with_shingles(some, table, k).dropDuplicates(["at"]).select("at", "items").checkpoint()
+    places = pairs.select("earlier.*").unionByName(pairs.select("later.*"))
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("wanted")).checkpoint()
+    texts = docs.select("doc_id", "text").join(sendable(wanted), "doc_id")
+    sets = texts.mapInArrow(build, "doc_id long, line int, items binary").select(F.struct("doc_id", "line").alias("at"), "items").dropDuplicates(["at"]).checkpoint()
     a, b = sets.select(F.col("at").alias("earlier"), F.col("items").alias("a")), sets.select(F.col("at").alias("later"), F.col("items").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return pairs.join(a, "earlier").join(b, "later").where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("later").distinct()
+    both = pairs.join(a, "earlier").join(b, "later").select("later.doc_id", "later.line", "a", "b")
+    return both.mapInArrow(compare, "doc_id long, line int").distinct().select(F.struct("doc_id", "line").alias("later"))
 
 
 def repeated_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -73,16 +142,22 @@ def repeated_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     Jaccard similarity of their k-word shingles is at least ``percent`` hundredths. Lines of
     fewer than k words (headings, list marks, blank lines) have no shingle and never match.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    table = _word_frequencies(docs)
-    keep = F.size("items") - F.ceil(F.size("items") * percent / F.lit(100)).cast("int") + 1
-    lines = _with_shingles(_lines(docs), table, k).select("k1", "k2", "at", F.size("items").alias("n"), F.slice("items", F.lit(1), keep).alias("prefix"))
-    # Equal lines are one class, which stands at their first place.
-    classes = lines.groupBy("k1", "k2").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).checkpoint()
-    entries = classes.select("at.doc_id", "at.line", "n", F.posexplode("prefix").alias("i", "item"))
-    # Counting moves only the shingles; most stand alone and their entries go before the rest is compared.
-    shared = entries.groupBy("item").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("item")
-    entries = entries.join(shared, "item").select("item", F.struct(F.struct("doc_id", "line").alias("at"), "i", "n").alias("e")).checkpoint()
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    docs = docs.where(F.col("doc_id").isNotNull())
+    table = spark.sparkContext.broadcast(shingle_frequencies(docs.select("text"), k))
+    # Lines with equal sets are one class, which stands at their first place. Parquet packs
+    # the prefixes more tightly than a checkpoint.
+    folder = new_run_folder(spark, "lines")
+    _line_prefixes(docs, table, k, percent).write.parquet(f"{folder}/prefixes")
+    lines = spark.read.parquet(f"{folder}/prefixes").withColumn("at", F.struct("doc_id", "line"))
+    classes = lines.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("k1", "k2", "first").checkpoint()
+    copies = lines.select("at", "k1", "k2").join(sendable(classes), ["k1", "k2"]).where(F.col("at") != F.col("first")).select("at", "first").checkpoint()
+    entries = lines.select("at", "k1", "n", F.posexplode("prefix").alias("i", "item"))
+    # Most shingles stand in one class alone; their entries go before the rest is compared.
+    shared = entries.groupBy("item").agg(F.min("k1").alias("lo"), F.max("k1").alias("hi")).where("lo != hi").select("item").checkpoint()
+    entries = entries.join(sendable(shared, SENT_SHINGLES), "item", "left_semi").join(copies.select("at"), "at", "left_anti")
+    entries = entries.select("item", F.struct("at", "i", "n").alias("e")).checkpoint()
     entries = entries.join(entries.groupBy("item").agg(F.min("e").alias("first")), "item").checkpoint()
 
     # Most repeats match the earliest line that shares a shingle; the others look at all earlier ones.
@@ -94,10 +169,8 @@ def repeated_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         (F.col("x.at") < F.col("later")) & (F.col("x.at") != F.col("_first")) & _may_match(percent, "x", "y")
     )
     more = _matches(rest.select(F.col("x.at").alias("earlier"), "later"), docs, table, k, percent)
-    near = found.unionByName(more).distinct().select(F.col("later").alias("at"), F.lit(True).alias("near"))
-    judged = classes.select("k1", "k2", "at").join(near, "at", "left").withColumnRenamed("at", "first")
-    repeats = _lines(docs).select("at", "k1", "k2").join(judged, ["k1", "k2"]).where(F.col("near") | (F.col("at") != F.col("first")))
-    return repeats.select("at.doc_id", "at.line")
+    near = found.unionByName(more).distinct().select(F.col("later").alias("at"))
+    return copies.select("at").unionByName(near).distinct().select("at.doc_id", "at.line")
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
