@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialake.llm.text import blocks, find_words, shingles, text_bytes
-from socialake.llm.sizes import sendable
+from socialake.llm.sizes import SENT_SHINGLES, sendable
 from socialake.operators.graph import component_labels
 from socialake.session import ensure_checkpoint_dir
 
@@ -174,8 +174,8 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     groups = groups.select("gkey", "n", F.col("_g.cid").alias("gid"), F.col("_g.prefix").alias("prefix"), "members")
     entries = groups.select("gid", "n", F.posexplode("prefix").alias("i", "shingle")).select("shingle", F.struct("i", "n", "gid").alias("e"))
     # Counting moves only the shingles; most stand alone and their entries go before the rest is compared.
-    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("shingle")
-    entries = entries.join(shared, "shingle").checkpoint()
+    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("shingle").checkpoint()
+    entries = entries.join(sendable(shared, SENT_SHINGLES), "shingle", "left_semi").checkpoint()
     entries = entries.join(entries.groupBy("shingle").agg(F.min("e").alias("centre")), "shingle").checkpoint()
     member = classes.join(groups.where("members > 1").select("gkey", "n", "gid"), ["gkey", "n"]).select("gid", "cid")
     alone = groups.where("members = 1").select("gid", F.col("gid").alias("cid"))
