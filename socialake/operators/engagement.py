@@ -144,7 +144,7 @@ def churned_users(users: DataFrame, events: DataFrame, first_start, split, end)
     """
     t = F.col("event_time")
     a, b, c = utc_timestamp(first_start), utc_timestamp(split), utc_timestamp(end)
-    per_user = events.where(F.col("user_id").isNotNull() & t.isNotNull()).groupBy("user_id").agg(
+    per_user = events.where(F.col("user_id").isNotNull() & (t >= a) & (t < c)).groupBy("user_id").agg(
         F.count_if((t >= a) & (t < b)).alias("_before"),
         F.count_if((t >= b) & (t < c)).alias("_after"),
         F.max(F.when((t >= a) & (t < b), t)).alias("_last"),

@@ -7,15 +7,30 @@ date's events, the result equals a full recomputation.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialake.functions.time import utc_date
+from socialake.functions.time import utc_date, utc_timestamp
 from socialake.operators import activity as act
 
 TIME_COLUMNS = {"sessions": "event_time", "messages": "created_at", "purchases": "purchase_time"}
 
 
+def within_days(sessions: DataFrame, messages: DataFrame, purchases: DataFrame, first, last=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows from the UTC date ``first`` to ``last`` (included; open-ended without it).
+
+    A half-open range on the bare time columns, which Parquet sources use to skip files and row groups.
+    """
+    frames = []
+    for kind, frame in (("sessions", sessions), ("messages", messages), ("purchases", purchases)):
+        column = F.col(TIME_COLUMNS[kind])
+        frame = frame.where(column >= utc_timestamp(first.isoformat()))
+        frames.append(frame if last is None else frame.where(column < utc_timestamp((last + timedelta(days=1)).isoformat())))
+    return tuple(frames)
+
+
 def touched_dates(sessions: DataFrame, messages: DataFrame, purchases: DataFrame) -> DataFrame:
     """Distinct UTC dates of the given (cleaned) rows that carry a time."""
     parts = [
@@ -32,6 +47,9 @@ def activity_for_dates(sessions: DataFrame, messages: DataFrame, purchases: Data
     covered, not by the data volume; it is broadcast to filter the inputs.
     """
     days = F.broadcast(dates.select("date").distinct())
+    first, last = dates.agg(F.min("date"), F.max("date")).first()
+    if first is not None:
+        sessions, messages, purchases = within_days(sessions, messages, purchases, first, last)
 
     def on_days(frame: DataFrame, kind: str) -> DataFrame:
         keyed = frame.withColumn("_d", utc_date(TIME_COLUMNS[kind]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from socialake.operators import cleaning as cl
 from socialake.operators import notifications as nt
 from socialake.operators import reports as rp
 from socialake.operators import sessions as ss
+from socialake.operators.incremental import within_days
 from socialake.plans import defaults
 from socialake.plans.parallel import each
 from socialake.session import lake_root_for
@@ -181,7 +184,8 @@ def top_spenders(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_since(spark: SparkSession, root: str, start=defaults.ACTIVITY_START) -> DataFrame:
     """Daily activity rows from ``start`` on, most messages first."""
-    return rp.activity_since(activity_frame(spark, root), start)
+    inputs = clean_session_events(spark, root), clean_group_messages(spark, root), clean_user_purchases(spark, root)
+    return rp.activity_since(act.user_activity_per_day(*within_days(*inputs, date.fromisoformat(str(start)))), start)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:

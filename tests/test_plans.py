@@ -1,8 +1,12 @@
 """Physical plans: no Python in the hot path, no cartesian products, filters reach the scan."""
 
+from datetime import date
+
 import pytest
 from compare import data_dir
 
+from socialake.operators.activity import user_activity_per_day
+from socialake.operators.incremental import activity_for_dates, within_days
 from socialake.plans import analytics, daily
 from socialake.sources.tables import read_table
 
@@ -30,6 +34,23 @@ def test_day_filter_is_pushed_to_parquet(spark):
     assert "LessThan(created_at" in plan
 
 
+def test_date_ranges_are_pushed_to_every_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")  # long filter lists are cut in the plan's text
+    root = data_dir("sf0.001")
+    inputs = analytics.clean_session_events(spark, root), analytics.clean_group_messages(spark, root), analytics.clean_user_purchases(spark, root)
+    day = date(2024, 4, 15)
+    plans = {
+        "since": _plan(analytics.activity_since(spark, root)),
+        "one day": _plan(user_activity_per_day(*within_days(*inputs, day, day))),
+        "touched": _plan(activity_for_dates(*inputs, spark.createDataFrame([(day,)], "date date"))),
+    }
+    for name, plan in plans.items():
+        for column in ("event_time", "created_at", "purchase_time"):
+            assert f"GreaterThanOrEqual({column}" in plan, (name, column)
+            assert name == "since" or f"LessThan({column}" in plan, (name, column)
+    assert "GreaterThanOrEqual(event_time" in _plan(analytics.churned_users(spark, root))
+
+
 def test_projection_prunes_columns(spark):
     df = analytics.daily_spend(spark, data_dir("sf0.001"))
     plan = _plan(df)
