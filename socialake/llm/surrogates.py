@@ -4,7 +4,8 @@ Mail addresses, phone numbers, card numbers, network addresses, secrets and name
 title are found by pattern. Each distinct entity gets one surrogate, drawn by a keyed hash, so
 it is the same wherever the entity occurs, and unreadable without the key. Digits stay digits,
 letters keep their case, card numbers keep a valid check digit, and a name is replaced by one
-of the same gender and script. Surrogates that collide are drawn again until all are distinct.
+of the same gender and script. Surrogates that collide are drawn again until all are distinct,
+and become longer after a few draws, so that a short shape cannot run out of them.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "name": rf"(?<=\b(?:{MALE}|{FEMALE})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
+# Country code of a phone number: what stands before a gap, or as many digits as the numbering plan gives it.
+_COUNTRY = r"^\+(?:[0-9]{1,3}(?![0-9])|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no entity; plain searches are quicker than the patterns.
 _HINTS = ["password=", "token", *MALE.split("|"), *FEMALE.split("|")]
@@ -61,13 +64,28 @@ def _byte(draws: Column, i: Column) -> Column:
     return F.conv(F.substring(draws, (i % 128 * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
 
 
-def _same_shape(value: Column, draws: Column, fixed: Column) -> Column:
-    """Each digit and ASCII letter from position ``fixed`` on replaced by another of its kind."""
+def _same_shape(value: Column, draws: Column, fixed: Column, whole: bool = False) -> Column:
+    """Each digit and ASCII letter from position ``fixed`` on replaced by another of its kind.
+
+    With ``whole`` other letters and signs are replaced too; only ``-_.:/`` stay.
+    """
     pick = lambda letters, i: F.substring(F.lit(letters), (_byte(draws, i) % len(letters) + 1).cast("int"), F.lit(1))
-    changed = F.transform(F.split(value, ""), lambda c, i: F.when(i < fixed, c)
-        .when(c.rlike("[0-9]"), pick("0123456789", i)).when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
-        .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)).otherwise(c))
-    return F.array_join(changed, "")
+    kinds = {"[0-9]": "0123456789", "[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+    if whole:
+        kinds |= {r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя", r"\p{L}": "abcdefghijklmnopqrstuvwxyz", "[^-_.:/]": "!#$%&*+=?@^~"}
+
+    def change(c, i):
+        out = F.when(i < fixed, c)
+        for kind, letters in kinds.items():
+            out = out.when(c.rlike(kind), pick(letters, i))
+        return out.otherwise(c)
+
+    return F.array_join(F.transform(F.split(value, ""), change), "")
+
+
+def _more(sign: str, after: int) -> Column:
+    """Signs that make an entity longer once it was drawn more than ``after`` times, more with each draw."""
+    return F.repeat(F.lit(sign), (F.greatest(F.col("tries") - after, F.lit(0)) * 4).cast("int"))
 
 
 def _with_check_digit(number: Column) -> Column:
@@ -82,7 +100,7 @@ def _surrogate(key: str) -> Column:
     value, draws = F.col("value"), F.col("_draws")
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_byte(draws, i) % 223 + 1).cast("string")), ".")
     domain = F.substring_index(value, ".", -1)
-    mail = F.concat(_same_shape(F.substring(value, F.lit(1), F.length(value) - F.length(domain)), draws, F.lit(0)), domain)
+    mail = F.concat(_same_shape(F.concat(_more("a", 2), F.substring(value, F.lit(1), F.length(value) - F.length(domain))), draws, F.lit(0)), domain)
     pick = lambda names, i: F.element_at(F.array(*[F.lit(n) for n in names]), (_byte(draws, F.lit(i)) % len(names) + 1).cast("int"))
     cyrillic = value.rlike(r"\p{IsCyrillic}")
     given = lambda gender: F.when(cyrillic, pick(NAMES[f"{gender}_cyrillic"], 0)).otherwise(pick(NAMES[f"{gender}_latin"], 0))
@@ -92,8 +110,8 @@ def _surrogate(key: str) -> Column:
     )
     again = F.when(F.col("tries") > 2, F.concat(F.lit(" "), F.upper(F.translate(F.substring(draws, 9, 4), "0123456789", "ghijklmnop")))).otherwise("")
     name = F.concat(F.when(value.contains(" "), F.concat(F.when(F.col("gender") == "female", given("female")).otherwise(given("male")), F.lit(" "))).otherwise(""), family, again)
-    phone = _same_shape(value, draws, F.when(value.startswith("+"), F.length(F.regexp_extract(value, r"^\+[0-9]+", 0))).otherwise(0))
-    secret = _same_shape(value, draws, F.when(value.startswith("AKIA"), 4).otherwise(0))
+    phone = _same_shape(F.concat(value, _more("0", 8)), draws, F.length(F.regexp_extract(value, _COUNTRY, 0)))
+    secret = _same_shape(F.concat(value, _more("a", 2)), draws, F.when(value.rlike("^AKIA[A-Z0-9]{16}$"), 4).otherwise(0), whole=True)
     kind = F.col("type")
     return (F.when(kind == "email", mail).when(kind == "phone", phone).when(kind == "address", address)
         .when(kind == "card", _with_check_digit(_same_shape(value, draws, F.lit(0)))).when(kind == "secret", secret).otherwise(name))

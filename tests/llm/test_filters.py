@@ -42,6 +42,16 @@ def test_surrogates_are_distinct_and_consistent(documents):
     assert (rows[3].text, rows[4].text, rows[4].replaced, rows[1].replaced) == (None, "clean text", 0, 2)
 
 
+def test_surrogates_never_run_out(documents):
+    # The secrets and phone numbers here are made up for the test.
+    secrets = ["password=***", "password=---", "password=пароль", "password=AKIA", *[f"token={i}" for i in range(10)]]
+    docs = documents([(i, f"set {s} here", None, None) for i, s in enumerate(secrets)] + [(90, "call +13755554393 now", None, None), (91, "mail _@-.com now", None, None)])
+    rows = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    new = [rows[i].split()[1].split("=", 1)[1] for i in range(len(secrets))]
+    assert len(set(new)) == len(new) and not set(new) & {s.split("=")[1] for s in secrets}
+    assert not set("пароль") <= set(new[2]) and rows[90].startswith("call +1") and "3755554393" not in rows[90] and "_@-.com now" != rows[91][5:]
+
+
 def test_mix_meets_targets_and_repeats(documents, prose):
     docs = documents([(i, prose(20 + i % 50, i), None, ["a", "b", "c", None][i % 4]) for i in range(200)] + [(900, None, None, "a"), (901, "", None, None)])
     rows = mix_sources(docs).collect()
