@@ -4,7 +4,8 @@ Mail addresses, phone numbers, card numbers, network addresses, secrets and name
 title are found by pattern. Each distinct entity gets one surrogate, drawn by a keyed hash, so
 it is the same wherever the entity occurs, and unreadable without the key. Digits stay digits,
 letters keep their case, card numbers keep a valid check digit, and a name is replaced by one
-of the same gender and script. Surrogates that collide are drawn again until all are distinct,
+of the same gender and script. Given names and surnames have surrogates of their own, and a name
+found after a title is replaced wherever else it stands in that document. Surrogates that collide are drawn again until all are distinct,
 and become longer after a few draws, so that a short shape cannot run out of them.
 """
 
@@ -37,20 +38,32 @@ PATTERNS = {
     "phone": r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![0-9-])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    "name": rf"(?<=\b(?:{MALE}|{FEMALE})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 # Country code of a phone number: what stands before a gap, or as many digits as the numbering plan gives it.
 _COUNTRY = r"^\+(?:[0-9]{1,3}(?![0-9])|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+# One word of a name, also McDonald, O'Brien or Smith-Jones.
+_NAME = r"\p{Lu}(?:\p{Ll}+|['’](?=\p{Lu}))(?:[-'’]?\p{Lu}\p{Ll}+)*"
+# Added to surnames and given names when those of the lists are used up.
+_SYLLABLES = {"latin": "ba do ka le li mo na ri sa to va ze".split(), "cyrillic": "ба до ка ле ли мо на ри са то ва зе".split()}
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no entity; plain searches are quicker than the patterns.
-_HINTS = ["password=", "token", *MALE.split("|"), *FEMALE.split("|")]
+_TITLES = [*MALE.split("|"), *FEMALE.split("|")]
+_HINTS = ["password=", "token", *_TITLES]
+
+
+def _contains(*words: str) -> Column:
+    found = F.lit(False)
+    for word in words:
+        found = found | F.col("text").contains(word)
+    return found
 
 
 def _type(value: Column) -> Column:
     out = F.lit("name")
-    shapes = {"card": r"^[0-9][0-9 -]+$", "address": r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$", "phone": r"^[+(0-9][0-9 ()-]*$", "email": f"^{PATTERNS['email']}$"}
+    # The last shape is tried first: a card number also has the shape of a phone number.
+    shapes = {"phone": r"^[+(0-9][0-9 ()-]*$", "card": r"^(?:[0-9][ -]?){13,}$", "address": r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$", "email": f"^{PATTERNS['email']}$"}
     for name, shape in shapes.items():
-        out = F.when(value.rlike(shape) & (F.lit(name != "card") | (F.length(F.regexp_replace(value, "[^0-9]", "")) >= 13)), name).otherwise(out)
+        out = F.when(value.rlike(shape), name).otherwise(out)
     return out
 
 
@@ -103,13 +116,15 @@ def _surrogate(key: str) -> Column:
     mail = F.concat(_same_shape(F.concat(_more("a", 2), F.substring(value, F.lit(1), F.length(value) - F.length(domain))), draws, F.lit(0)), domain)
     pick = lambda names, i: F.element_at(F.array(*[F.lit(n) for n in names]), (_byte(draws, F.lit(i)) % len(names) + 1).cast("int"))
     cyrillic = value.rlike(r"\p{IsCyrillic}")
-    given = lambda gender: F.when(cyrillic, pick(NAMES[f"{gender}_cyrillic"], 0)).otherwise(pick(NAMES[f"{gender}_latin"], 0))
-    # A double-barrelled surname gives enough distinct names for every person in a corpus.
-    family = F.when(cyrillic, F.concat_ws("-", pick(SURNAMES["cyrillic"], 1), pick(SURNAMES["cyrillic"], 2))).otherwise(
-        F.concat_ws("-", pick(SURNAMES["latin"], 1), pick(SURNAMES["latin"], 2))
-    )
-    again = F.when(F.col("tries") > 2, F.concat(F.lit(" "), F.upper(F.translate(F.substring(draws, 9, 4), "0123456789", "ghijklmnop")))).otherwise("")
-    name = F.concat(F.when(value.contains(" "), F.concat(F.when(F.col("gender") == "female", given("female")).otherwise(given("male")), F.lit(" "))).otherwise(""), family, again)
+    syllables = lambda script: F.array_join(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.col("tries") - 2, F.lit(0)) * 3), lambda i: F.when(i > 0, F.element_at(
+            F.array(*[F.lit(x) for x in _SYLLABLES[script]]), (_byte(draws, i + 2) % len(_SYLLABLES[script]) + 1).cast("int")))), "")
+    # Double-barrelled names give enough distinct ones for most corpora.
+    double = lambda names, script: F.concat(F.concat_ws("-", pick(names, 0), pick(names, 1)), syllables(script))
+    single = lambda names, script: F.when(F.col("tries") == 0, pick(names, 0)).otherwise(double(names, script))
+    given = lambda gender: F.when(cyrillic, single(NAMES[f"{gender}_cyrillic"], "cyrillic")).otherwise(single(NAMES[f"{gender}_latin"], "latin"))
+    family = F.when(cyrillic, double(SURNAMES["cyrillic"], "cyrillic")).otherwise(double(SURNAMES["latin"], "latin"))
+    name = F.when(F.col("type") == "surname", family).when(F.col("gender") == "female", given("female")).otherwise(given("male"))
     phone = _same_shape(F.concat(value, _more("0", 8)), draws, F.length(F.regexp_extract(value, _COUNTRY, 0)))
     secret = _same_shape(F.concat(value, _more("a", 2)), draws, F.when(value.rlike("^AKIA[A-Z0-9]{16}$"), 4).otherwise(0), whole=True)
     kind = F.col("type")
@@ -139,35 +154,53 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row with the personal data in ``text`` replaced, and ``replaced``, the number of places.
 
     Text around the entities stays as it is, byte for byte. Null, blank and clean texts pass
-    unchanged with 0. Mail addresses count as equal in any letter case. Rows need no distinct
+    unchanged with 0. Mail addresses count as equal in any letter case. A word that follows a title
+    as a name counts as that name in its whole text. Rows need no distinct
     doc_id; other columns are kept, except one named ``replaced``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "replaced"]
     docs = docs.select(*columns)
-    matches = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
-    hinted = F.col("text").rlike("[0-9@]")
-    for hint in _HINTS:
-        hinted = hinted | F.col("text").contains(hint)
-    hinted = F.coalesce(hinted, F.lit(False))
-    dirty = docs.where(hinted).withColumn("_found", matches).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    hinted = F.coalesce(F.col("text").rlike("[0-9@]") | _contains(*_HINTS), F.lit(False))
+    titled = lambda titles, name: F.when(
+        _contains(*_TITLES), F.regexp_extract_all("text", F.lit(rf"(?<!\p{{L}})(?:{titles})\.? {name}"), F.lit(1))
+    ).otherwise(F.array().cast("array<string>"))
+    words = F.split(F.array_join(titled(f"{MALE}|{FEMALE}", f"({_NAME}(?: {_NAME})?)"), " "), " ")
+    # Longer names come first, as the first one that fits is taken.
+    names = F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
+    pattern = F.when(F.col("_names") == "", F.lit(_ANY)).otherwise(F.concat(F.lit(f"{_ANY}|(?<!\\p{{L}})(?:"), "_names", F.lit(r")(?!\p{Ll})")))
+    dirty = (
+        docs.where(hinted)
+        .withColumns({"_names": names, "_women": titled(FEMALE, f"({_NAME}) {_NAME}"), "_men": titled(MALE, f"({_NAME}) {_NAME}")})
+        .withColumn("_found", F.regexp_extract_all("text", pattern, F.lit(0)))
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
+    )
     clean = docs.where(~hinted).withColumn("replaced", F.lit(0))
 
-    before = F.split("text", _ANY, -1)
-    places = dirty.select("_row", before.alias("_gaps"), F.posexplode("_found").alias("at", "found"))
-    title = F.regexp_extract(F.get("_gaps", F.col("at")), r"(\p{L}+)\.? $", 1)
-    kind = F.when(F.col("found").rlike("^AKIA[A-Z0-9]{16}$") | F.get("_gaps", F.col("at")).rlike("(?:password=|token = \"|token=)$"), "secret").otherwise(_type(F.col("found")))
-    places = places.select("_row", "at", kind.alias("type"), "found", title.alias("_title"))
+    before = F.split("text", pattern, -1)
+    places = dirty.select("_row", "_women", "_men", before.alias("_gaps"), "_found", F.posexplode("_found").alias("at", "found"))
+    gap = F.get("_gaps", F.col("at"))
+    kind = F.when(F.col("found").rlike("^AKIA[A-Z0-9]{16}$") | gap.rlike("(?:password=|token = \"|token=)$"), "secret").otherwise(_type(F.col("found")))
+    # The second word of a name is the surname; a word alone is one unless it is somebody's given name.
+    last = (gap == " ") & F.coalesce(F.get("_found", F.col("at") - 1).rlike(f"^{_NAME}$"), F.lit(False))
+    title = F.regexp_extract(gap, r"(\p{L}+)\.? $", 1)
+    woman, man = F.array_contains("_women", F.col("found")), F.array_contains("_men", F.col("found"))
+    gender = F.when(woman & ~(man & title.rlike(f"^(?:{MALE})$")), "female").when(man, "male").otherwise("")
+    places = places.select("_row", "at", kind.alias("type"), "found", gender.alias("gender"), last.alias("last"))
+    named = F.col("type") == "name"
     places = places.select(
-        "_row", "at", "type",
-        F.when((F.col("type") == "name") & F.col("_title").rlike(f"^(?:{FEMALE})$"), "female").when(F.col("type") == "name", "male").otherwise("").alias("gender"),
+        "_row", "at",
+        F.when(named & (F.col("last") | (F.col("gender") == "")), "surname").otherwise(F.col("type")).alias("type"),
+        F.when(named & ~F.col("last"), F.col("gender")).otherwise("").alias("gender"),
         F.when(F.col("type") == "email", F.lower("found")).otherwise(F.col("found")).alias("value"),
+        (named & F.col("last")).alias("last"),
     ).checkpoint()
     known = assign_surrogates(places.select("type", "gender", "value"), key)
-    filled = places.join(known, ["type", "gender", "value"]).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
+    filled = places.join(known, ["type", "gender", "value"]).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate", "last"))).alias("_new"))
     text = F.array_join(F.zip_with(before, F.col("_new.surrogate"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     changed = dirty.join(filled, "_row", "left").select(
         *[(F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c)) for c in columns],
-        F.coalesce(F.size("_new"), F.lit(0)).alias("replaced"),
+        F.coalesce(F.size(F.filter("_new", lambda x: ~x["last"])), F.lit(0)).alias("replaced"),
     )
     return clean.unionByName(changed)

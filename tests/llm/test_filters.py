@@ -1,5 +1,7 @@
 """Decontamination, addresses, surrogates, mixing and neighbours on small made-up rows."""
 
+import re
+
 import numpy as np
 
 from socialake.llm.decontamination import contaminated
@@ -52,6 +54,23 @@ def test_surrogates_never_run_out(documents):
     assert not set("пароль") <= set(new[2]) and rows[90].startswith("call +1") and "3755554393" not in rows[90] and "_@-.com now" != rows[91][5:]
 
 
+def test_names_and_cards_keep_their_kind(documents):
+    # The people and card numbers here are made up for the test.
+    docs = documents([
+        (1, "Mr John Smith came. Mr Smith sat. John Smith left, and Smith's hat stayed with John.", None, None),
+        (2, "Mrs. Smith met Frau Anna McDonald; McDonald paid with 4111 1111 1111 1111 or 5500-0000-0000-0004.", None, None),
+        (3, "John Smith is nobody here", None, None), (4, "господин Иван Петров и Петров", None, None),
+    ])
+    rows = {r.doc_id: (r.text, r.replaced) for r in replace_personal_data(docs, "key").collect()}
+    given, family = rows[1][0].split()[1], rows[1][0].split()[2]
+    assert rows[1] == (f"Mr {given} {family} came. Mr {family} sat. {given} {family} left, and {family}'s hat stayed with {given}.", 5)
+    assert rows[2][0].startswith(f"Mrs. {family} met Frau ") and "McDonald" not in rows[2][0] and rows[2][1] == 5
+    assert rows[3] == ("John Smith is nobody here", 0) and "Петров" not in rows[4][0] and "Иван" not in rows[4][0]
+    for card in re.search(r"with ([0-9 ]{19}) or ([0-9-]{19})\.", rows[2][0]).groups():
+        digits = [int(d) for d in card if d.isdigit()][::-1]
+        assert sum(digits[::2] + [2 * d - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
+
+
 def test_mix_meets_targets_and_repeats(documents, prose):
     docs = documents([(i, prose(20 + i % 50, i), None, ["a", "b", "c", None][i % 4]) for i in range(200)] + [(900, None, None, "a"), (901, "", None, None)])
     rows = mix_sources(docs).collect()
