@@ -2,13 +2,14 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of
 template words are joined by hash. Matches that lie on one diagonal (document position minus
-item position) belong to one copy of the item, and within a copy every value of the item must
-always be replaced by the same value; otherwise the placeholders only matched by chance.
+item position), or on near ones where words were inserted or left out, belong to one copy of the
+item. Within a copy every value that the matches cover must always be replaced by the same
+value; otherwise the placeholders only matched by chance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialake.llm.sizes import sendable
@@ -76,21 +77,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverag
         "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("diagonal")
     ).distinct().checkpoint()
 
-    # Values that stand in each item's placeholders, and in the same places of each copy.
-    slots = items.select("item_id", F.posexplode("values").alias("item_at", "value")).where(F.col("value").rlike("^0(num|name|unit)_")).checkpoint()
-    copies = hits.select("doc_id", "item_id", "diagonal").distinct().join(slots, "item_id").checkpoint()
-    ids = copies.select("doc_id").distinct().checkpoint()
+    # Diagonals of one copy lie less than half the item's length apart.
+    line, pair = ["doc_id", "item_id", "diagonal"], ["doc_id", "item_id"]
+    step = F.col("diagonal") - F.lag("diagonal").over(Window.partitionBy(*pair).orderBy("diagonal"))
+    lines = hits.groupBy(*line).agg(F.count(F.lit(1)).alias("matched")).join(sendable(items.select("item_id", F.size("words").alias("_size"))), "item_id")
+    lines = lines.withColumn("_new", F.coalesce((2 * step >= F.col("_size")).cast("int"), F.lit(0)))
+    lines = lines.withColumn("copy", F.sum("_new").over(Window.partitionBy(*pair).orderBy("diagonal"))).select(*line, "matched", "copy").checkpoint()
+
+    # Values in the placeholders of each item window, and what stands there in the document.
+    slots = items.select("item_id", "n", F.posexplode("values").alias("slot", "value")).where(F.col("value").rlike("^0(num|name|unit)_"))
+    slots = slots.select("item_id", "slot", "value", F.explode(F.sequence(F.col("slot") - F.col("n") + 1, F.col("slot"))).alias("item_at")).checkpoint()
+    covered = hits.join(sendable(slots), ["item_id", "item_at"]).select(*line, "value", (F.col("diagonal") + F.col("slot")).alias("at")).distinct().checkpoint()
+    ids = covered.select("doc_id").distinct().checkpoint()
     valued = docs.select("doc_id", "text").join(sendable(ids), "doc_id", "left_semi").select("doc_id", F.posexplode(template_words("text", values=True)).alias("at", "found"))
-    seen = copies.withColumn("at", F.col("diagonal") + F.col("item_at")).join(valued, ["doc_id", "at"])
-    copy = ["doc_id", "item_id", "diagonal"]
-    replaced = seen.groupBy(*copy, "value").agg(F.min("found").alias("_a"), F.max("found").alias("_b"))
-    judged = replaced.groupBy(*copy).agg(
-        F.max((F.col("_a") != F.col("_b")).cast("int")).alias("_mixed"), F.sum((F.col("_a") != F.col("value")).cast("long")).alias("changed")
+    seen = covered.join(valued, ["doc_id", "at"]).groupBy(*line, "value").agg(F.min("found").alias("found"), F.max("found").alias("_other")).join(lines, line)
+    seen = seen.withColumn("_mixed", F.max(F.col("found") != F.col("_other")).over(Window.partitionBy(*line)))
+    # Where diagonals of a copy disagree on a value, the one with most matches is right.
+    vote = F.when(~F.col("_mixed"), F.struct("matched", -F.col("diagonal"), "found"))
+    seen = seen.withColumn("_right", F.max(vote).over(Window.partitionBy(*pair, "copy", "value"))["found"])
+    judged = seen.groupBy(*line).agg(
+        F.max(F.col("_mixed") | (F.col("found") != F.col("_right"))).alias("_wrong"), F.collect_set(F.when(F.col("found") != F.col("value"), F.col("value"))).alias("_changed")
     )
+    kept = lines.join(judged, line, "left").where(~F.coalesce("_wrong", F.lit(False))).checkpoint()
+    changed = F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce("_changed", F.array().cast("array<string>")))))).cast("long")
+    copies = kept.groupBy(*pair, "copy").agg(F.sum("matched").alias("matched"), changed.alias("changed"))
+    best = copies.groupBy(*pair).agg((-F.max(F.struct("matched", (-F.col("changed")).alias("_less")))["_less"]).alias("changed_values"))
     total = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("_windows"))
-    kept = hits.join(judged, copy, "left").where(F.coalesce("_mixed", F.lit(0)) == 0)
-    found = kept.groupBy("doc_id", "item_id", "item_at").agg(F.min(F.coalesce("changed", F.lit(0))).alias("changed"))
-    share = found.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("_n"), F.min("changed").alias("changed_values")).join(total, "item_id")
+    share = hits.join(kept.select(*line), line).groupBy(*pair).agg(F.count_distinct("item_at").alias("_n")).join(best, pair).join(total, "item_id")
     return share.withColumn("coverage", F.col("_n") / F.col("_windows")).where(F.col("coverage") >= coverage).select(
         "doc_id", "item_id", "coverage", "changed_values"
     )

@@ -24,6 +24,16 @@ def test_changed_numbers_are_found_and_mixed_ones_are_not(spark, documents):
     assert found == {(1, 1): 2, (6, 3): 0}
 
 
+def test_copies_with_inserted_or_missing_words_are_found(spark, documents):
+    start, end = "if a train covers 120 km in 3 hours on the first day of its trip", "and then it stops for exactly 3 hours how far does it get in all"
+    benchmark = spark.createDataFrame([(1, f"{start} {end}")], "item_id long, text string")
+    docs = documents([
+        (1, f"{start} indeed {end}".replace("3", "7"), None, None), (2, f"{start} {end[4:]}".replace("3", "7"), None, None),
+        (3, f"{start} {end.replace('3', '7')}", None, None),
+    ])
+    assert {(r.doc_id, r.changed_values) for r in contaminated(docs, benchmark).collect()} == {(1, 1), (2, 1)}
+
+
 def test_longest_entry_decides(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "a.example.net", "/en/x")]
     urls = ["http://Sub.Example.NET/en/1?q", "http://example.net/de", "http://b.org/", None, "nothing", "ftp://a.example.net/en/xy", "http://example.net"]
