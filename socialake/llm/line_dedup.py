@@ -43,8 +43,9 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def line_sets(column: pa.Array, table: np.ndarray, k: int) -> Iterator[LineSets]:
-    """Distinct shingles of every line of at least k words, from rare to frequent.
+    """Distinct shingles of every line that is not blank, from rare to frequent.
 
+    A line of fewer than k words has its whole sequence of words as one shingle.
     An item holds the magnitude of its count in ``table`` above 58 bits of hash, so sorting
     items orders them by rarity.
     """
@@ -53,9 +54,8 @@ def line_sets(column: pa.Array, table: np.ndarray, k: int) -> Iterator[LineSets]
         rows, lines, starts = line_starts(data, offsets[first : last + 1])
         words = find_words(data, np.append(starts, offsets[last]))
         hashes, bounds = shingles(words, k)
-        long = np.diff(words.bounds) >= k
+        filled = np.diff(words.bounds) > 0
         line = np.repeat(np.arange(len(rows)), np.diff(bounds))
-        hashes, line = hashes[long[line]], line[long[line]]
         rarity = np.frexp(table[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.float64))[1].astype(np.uint64)
         items = (rarity << np.uint64(58)) | (hashes >> np.uint64(6))
         order = np.lexsort((items, line))
@@ -63,7 +63,7 @@ def line_sets(column: pa.Array, table: np.ndarray, k: int) -> Iterator[LineSets]
         new = np.ones(len(items), dtype=bool)
         new[1:] = (items[1:] != items[:-1]) | (line[1:] != line[:-1])
         items, line = items[new], line[new]
-        kept = np.flatnonzero(long)
+        kept = np.flatnonzero(filled)
         yield LineSets(first + rows[kept], lines[kept], items, np.append(np.searchsorted(line, kept), len(items)))
 
 
@@ -139,8 +139,8 @@ def repeated_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one, counting lines from 0.
 
     Earlier means a smaller doc_id, or higher up in the same document. Lines match when the
-    Jaccard similarity of their k-word shingles is at least ``percent`` hundredths. Lines of
-    fewer than k words (headings, list marks, blank lines) have no shingle and never match.
+    Jaccard similarity of their k-word shingles is at least ``percent`` hundredths. A line
+    of fewer than k words matches those of the same words; blank lines never match.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -153,7 +153,8 @@ def repeated_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     lines = spark.read.parquet(f"{folder}/prefixes").withColumn("at", F.struct("doc_id", "line"))
     classes = lines.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("k1", "k2", "first").checkpoint()
     copies = lines.select("at", "k1", "k2").join(sendable(classes), ["k1", "k2"]).where(F.col("at") != F.col("first")).select("at", "first").checkpoint()
-    entries = lines.select("at", "k1", "n", F.posexplode("prefix").alias("i", "item"))
+    # Above one half, a set of one shingle is only like its equals, which are copies already.
+    entries = lines.where(F.lit(percent <= 50) | (F.col("n") > 1)).select("at", "k1", "n", F.posexplode("prefix").alias("i", "item"))
     # Most shingles stand in one class alone; their entries go before the rest is compared.
     shared = entries.groupBy("item").agg(F.min("k1").alias("lo"), F.max("k1").alias("hi")).where("lo != hi").select("item").checkpoint()
     entries = entries.join(sendable(shared, SENT_SHINGLES), "item", "left_semi").join(copies.select("at"), "at", "left_anti")

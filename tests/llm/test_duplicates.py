@@ -46,19 +46,19 @@ def test_repeated_lines_go_and_the_first_stays(documents, prose):
     line, other = prose(60, 8), prose(60, 9)
     near = edited(line, 30, "changed")
     docs = documents([(1, f"{line}\nshort line\n{other}", "x", "s"), (2, f"{near}\nshort line", "x", "s"), (3, f"{prose(9, 10)}\n{line}", "x", "s"), (4, None, "x", "s"), (5, "", "x", "s")])
-    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(2, 0), (3, 1)}
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(2, 0), (2, 1), (3, 1)}
     texts = {r.doc_id: (r.text, r.removed_lines) for r in without_repeated_lines(docs).collect()}
-    assert texts == {1: (f"{line}\nshort line\n{other}", 0), 2: ("short line", 1), 3: (prose(9, 10), 1), 4: (None, 0), 5: ("", 0)}
+    assert texts == {1: (f"{line}\nshort line\n{other}", 0), 2: ("", 2), 3: (prose(9, 10), 1), 4: (None, 0), 5: ("", 0)}
 
 
 def test_repeated_lines_match_brute_force(documents, prose):
     base = [prose(n, n) for n in (5, 8, 40, 90)]
-    lines = [*base, "", "two words", base[0], *[edited(base[i % 4], i % 5, f"w{i}") for i in range(12)], *[edited(base[3], 5 * i, "z") for i in range(12)]]
+    lines = [*base, "", "two words", base[0], *[edited(base[i % 4], i % 5, f"w{i}") for i in range(12)], *[edited(base[3], 5 * i, "z") for i in range(12)], "Two  words", "two", "words two"]
     texts = ["\n".join(lines[i::6]) + "\n" * (i % 3) for i in range(6)] + [None, "", "\n\n", prose(20000, 3)]
     seen, expected = [], set()
     for doc_id, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
-            found = shingle_set(line, 5) if len(line.split()) >= 5 else set()
+            found = shingle_set(line, 5) if line.split() else set()
             if any(100 * len(found & other) >= 80 * len(found | other) for other in seen if found):
                 expected.add((doc_id, at))
             seen.append(found)
