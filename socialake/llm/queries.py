@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialake.llm.alignment import align_tokenizers
+from socialake.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from socialake.llm.decontamination import contaminated
+from socialake.llm.hard_negatives import hard_negatives
 from socialake.llm.jaccard_join import similar_documents
 from socialake.llm.language import detect_language, fit_language
 from socialake.llm.line_dedup import without_repeated_lines
@@ -102,3 +107,30 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, root: str, key: str = "rotate-me") -> DataFrame:
     """Every document with its personal data replaced by surrogates drawn with ``key``."""
     return replace_personal_data(_table(spark, root, "documents"), key)
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after every seventh label has moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, root, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder of public tokenizers that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, as counts and hashes of the packed ids and of the text they decode to."""
+    vocabulary = load_vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    decoded = decode_tokens(encoded, vocabulary)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level tokenizer and a sentencepiece model line up on every document."""
+    return align_tokenizers(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))[0]
