@@ -86,18 +86,44 @@ def friendships(edges: DataFrame) -> DataFrame:
     return friends.unionByName(friends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+# Links of one middle user that a single task handles on each side of a two-hop join.
+HUB_ROWS = 20_000
+
+
+def two_hops(left: DataFrame, right: DataFrame, middle: str, hub_rows: int | None = None) -> DataFrame:
+    """``left`` joined with ``right`` on ``middle``, with the links of hubs split over tasks.
+
+    A middle with more than ``hub_rows`` links on a side has them dealt into blocks. Every block of
+    one side meets every block of the other, each pair in its own group of the shuffle, so no pair is
+    lost and none is made twice. Both sides hold distinct rows.
+    """
+    limit = HUB_ROWS if hub_rows is None else hub_rows
+    sides = {"_left": left, "_right": right}
+    hubs = None
+    for side, links in sides.items():
+        sizes = links.groupBy(middle).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+        sizes = sizes.select(middle, F.ceil(F.col("_n") / limit).cast("int").alias(side))
+        hubs = sizes if hubs is None else hubs.join(sizes, middle, "full_outer")
+    split = {}
+    for (side, links), other in zip(sides.items(), ("_right", "_left")):
+        dealt = links.join(hubs, middle, "left").na.fill(1, ["_left", "_right"])
+        own = F.pmod(F.xxhash64(*links.columns), F.col(side)).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        split[side] = dealt.select(*links.columns, own.alias(f"{side}_block"), copies.alias(f"{other}_block"))
+    return split["_left"].join(split["_right"], [middle, "_left_block", "_right_block"]).drop("_left_block", "_right_block")
+
+
 def friend_recommendations(edges: DataFrame, k: int = 5, min_common: int = 2) -> DataFrame:
     """Up to k non-friend, non-blocked candidates per user, ranked by shared friends.
 
-    Shared friends are counted by joining friendships with themselves on the middle user
-    and summing per (user, candidate) with partial aggregation. A middle user with very
-    many friends makes a skewed join partition, which adaptive execution splits across
-    tasks. The per-user ranking is the two-stage exact top-k of :func:`top_k_per_key`.
+    Shared friends are counted by joining friendships with themselves on the middle user, hubs split
+    over tasks, and summing per (user, candidate) with partial aggregation. The per-user ranking is
+    the two-stage exact top-k of :func:`top_k_per_key`.
     """
     fr = friendships(edges)
     left = fr.select(F.col("src").alias("user_id"), F.col("dst").alias("_mid"))
     right = fr.select(F.col("src").alias("_mid"), F.col("dst").alias("candidate_id"))
-    paths = left.join(right, "_mid").where(F.col("user_id") != F.col("candidate_id"))
+    paths = two_hops(left, right, "_mid").where(F.col("user_id") != F.col("candidate_id"))
     common = paths.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("common_friends")).where(
         F.col("common_friends") >= min_common
     )
@@ -117,6 +143,24 @@ def friend_recommendations(edges: DataFrame, k: int = 5, min_common: int = 2) ->
     )
 
 
+def group_recommendations(edges: DataFrame, bridge: DataFrame, groups: DataFrame, k: int = 5) -> DataFrame:
+    """Up to k groups per user that the user is not in, ranked by how many of the user's friends are.
+
+    Only groups of ``groups`` are suggested; repeated memberships and friendships count once.
+    """
+    members = bridge.where("groups_id IS NOT NULL AND users_id IS NOT NULL").select(
+        F.col("users_id").alias("_mid"), F.col("groups_id").alias("group_id")
+    )
+    members = members.join(groups.select(F.col("id").alias("group_id")), "group_id", "left_semi").distinct()
+    friends = friendships(edges).select(F.col("src").alias("user_id"), F.col("dst").alias("_mid"))
+    counted = two_hops(friends, members, "_mid").groupBy("user_id", "group_id").agg(F.count(F.lit(1)).alias("friends_in_group"))
+    joined = members.select(F.col("_mid").alias("user_id"), "group_id")
+    ranked = top_k_per_key(
+        counted.join(joined, ["user_id", "group_id"], "left_anti"), ["user_id"], [F.desc("friends_in_group"), F.asc("group_id")], k, "group_id"
+    )
+    return ranked.select("user_id", "group_id", "friends_in_group", F.col("rank").cast("int"))
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

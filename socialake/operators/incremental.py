@@ -1,4 +1,4 @@
-"""Incremental refresh of the daily activity table from newly arrived rows.
+"""Incremental refresh of the gold tables: dates that new rows touch, or one business date.
 
 Only the dates that the new rows touch are recomputed, from every row of those dates;
 other dates keep their stored rows. Because each activity row depends only on its own
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from socialake.functions.time import utc_date, utc_timestamp
 from socialake.operators import activity as act
+from socialake.operators.notifications import notif_impact_per_day, notifications_with_success, sessions_after_notification
+from socialake.operators.sessions import session_pairs
 
 TIME_COLUMNS = {"sessions": "event_time", "messages": "created_at", "purchases": "purchase_time"}
 
@@ -63,3 +65,18 @@ def merge_dates(base: DataFrame, refreshed: DataFrame, dates: DataFrame) -> Data
     days = F.broadcast(dates.select("date").distinct())
     kept = base.join(days, "date", "left_anti")
     return kept.unionByName(refreshed.select(*base.columns))
+
+
+def impact_for_day(notifications: DataFrame, states: DataFrame, events: DataFrame, day) -> DataFrame:
+    """Notification impact rows of the UTC date ``day``, equal to those of a full recomputation.
+
+    Inputs are cleaned. Notifications and session starts are read for that day alone. A session's other
+    events may lie on any date, so they are looked up by the ids of the sessions that have a start that
+    day; read receipts are matched by key, as they arrive at any time.
+    """
+    first, after = utc_timestamp(day.isoformat()), utc_timestamp((day + timedelta(days=1)).isoformat())
+    sent = notifications.where((F.col("notification_time") >= first) & (F.col("notification_time") < after))
+    started = events.where((F.col("event_type") == "START") & (F.col("event_time") >= first) & (F.col("event_time") < after))
+    sessions = session_pairs(events.join(started.select("session_id").distinct(), "session_id", "left_semi"))
+    flagged = notifications_with_success(sent, states)
+    return notif_impact_per_day(sessions_after_notification(flagged, sessions.where(F.col("session_date") == F.lit(day))))

@@ -37,3 +37,30 @@ def kv_state(ops: DataFrame, as_of) -> DataFrame:
     """Live cache entries at ``as_of``: operations after it are ignored, the last one per key wins."""
     at = _instant(as_of)
     return live_entries(last_operations(ops.where(F.col("ts") <= at)), at)
+
+
+# Requested keys that are sent to every task: some 50 MB of text.
+SENT_KEYS = 500_000
+
+
+def cache_entries(ops: DataFrame, keys: DataFrame, as_of) -> DataFrame:
+    """The live value of every requested ``key`` at ``as_of``, or null where the cache holds none.
+
+    Keys compare exactly; repeated and null requests count once and not at all. While there are few
+    keys, operations on others are dropped where they are read. With more, operations are first
+    reduced to one per key, so that a busy key isn't moved whole to be compared.
+    """
+    wanted = keys.select("key").where("key IS NOT NULL").distinct()
+    at = _instant(as_of)
+    past = ops.where(F.col("ts") <= at)
+    if wanted.limit(SENT_KEYS + 1).count() <= SENT_KEYS:
+        last = last_operations(past.join(F.broadcast(wanted), "key", "left_semi"))
+    else:
+        last = last_operations(past)
+    return wanted.join(live_entries(last, at).select("key", "value"), "key", "left")
+
+
+def profile_keys(users: DataFrame) -> DataFrame:
+    """Keys under which the cache holds the accounts' profiles, and that of the global trends."""
+    profiles = users.select(F.format_string("user:%d:profile", "id").alias("key"))
+    return profiles.unionByName(users.sparkSession.createDataFrame([("trending:global",)], "key string"))

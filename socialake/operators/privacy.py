@@ -1,4 +1,4 @@
-"""Pseudonymization and erasure of accounts across the user data tables."""
+"""Pseudonymization, erasure and export of accounts across the user data tables."""
 
 from __future__ import annotations
 
@@ -50,3 +50,23 @@ def erase_users(tables: dict[str, DataFrame], account_ids: DataFrame) -> dict[st
             kept = kept.join(keys, F.col(column) == F.col(f"_erase{i}"), "left_anti")
         out[name] = kept
     return out
+
+
+def rows_of_accounts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's rows that belong to an account of ``app_users``, with its id as ``account_id`` in front.
+
+    A row that names two accounts appears once for each; rows of unknown users are left out. Passwords
+    are dropped, all other values stay as they are.
+    """
+    accounts = tables["app_users"].where("id IS NOT NULL").select(F.col("id").cast("bigint").alias("account_id")).distinct()
+    by_uuid = accounts.select("account_id", entity_uuid("user", "account_id").alias("_uuid"))
+    out = {}
+    for name, df in tables.items():
+        kept = [c for c in df.columns if c != "password"]
+        columns, kinds = zip(*ERASE_REFERENCES[name])
+        if kinds[0] == "uuid":
+            out[name] = df.join(by_uuid, F.col(columns[0]) == F.col("_uuid")).select("account_id", *kept)
+        else:
+            named = F.explode(F.array_distinct(F.array(*[F.col(c).cast("bigint") for c in columns])))
+            out[name] = df.select(named.alias("account_id"), *kept).join(accounts, "account_id", "left_semi")
+    return out

@@ -100,3 +100,39 @@ def range_totals(
         F.col("_t").alias(probe_time),
         *[(F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(f"_c_{n}"), F.lit(0))).cast("bigint").alias(n) for n in names],
     )
+
+
+def latest_at_or_before(
+    probes: DataFrame, events: DataFrame, keys: list[str], probe_time: str, event_time: str, carried: list[str],
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Every probe row with the ``carried`` columns of the latest event of the same ``keys`` at or before its time.
+
+    The columns are null where there is no such event, or where a key or the probe's time is null.
+    Of several events at one instant the greatest by ``carried``, in order, is taken. Inside a bucket
+    of time the latest event is carried forward row by row; across buckets only each bucket's last
+    event is, so no task sorts the whole timeline of a busy key.
+    """
+    has_keys = F.lit(True)
+    for key in keys:
+        has_keys = has_keys & F.col(key).isNotNull()
+    bucket = F.floor(F.unix_micros("_t") / F.lit(bucket_micros)).alias("_b")
+    taken = F.struct(*[F.col(c) for c in carried])
+    ev = events.where(has_keys & F.col(event_time).isNotNull()).groupBy(*keys, F.col(event_time).alias("_t")).agg(F.max(taken).alias("_e"))
+    ev = ev.select("*", bucket)
+    row = F.struct(*[F.col(c) for c in probes.columns]).alias("_p")
+    valid = has_keys & F.col(probe_time).isNotNull()
+    asked = probes.where(valid).select(*keys, F.col(probe_time).alias("_t"), row).select("*", bucket)
+
+    merged = ev.unionByName(asked, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_b").orderBy("_t", F.col("_p").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fine = merged.withColumn("_e", F.last("_e", ignorenulls=True).over(within)).where(F.col("_p").isNotNull())
+
+    lasts = ev.groupBy(*keys, "_b").agg(F.max_by("_e", "_t").alias("_earlier"))
+    markers = asked.select(*keys, "_b").distinct().withColumn("_asked", F.lit(True))
+    across = Window.partitionBy(*keys).orderBy("_b", F.col("_asked").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coarse = markers.unionByName(lasts, allowMissingColumns=True).withColumn("_earlier", F.last("_earlier", ignorenulls=True).over(across))
+
+    found = fine.join(coarse.where("_asked").drop("_asked"), [*keys, "_b"], "left").withColumn("_e", F.coalesce("_e", "_earlier"))
+    matched = found.select("_p.*", *[F.col("_e")[c].alias(c) for c in carried])
+    return matched.unionByName(probes.where(~F.coalesce(valid, F.lit(False))), allowMissingColumns=True)

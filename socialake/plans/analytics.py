@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from socialake.operators import activity as act
 from socialake.operators import cleaning as cl
+from socialake.operators import concurrency as cc
 from socialake.operators import notifications as nt
 from socialake.operators import reports as rp
+from socialake.operators import revenue as rv
 from socialake.operators import sessions as ss
 from socialake.operators.incremental import within_days
 from socialake.plans import defaults
@@ -160,6 +162,23 @@ def notif_impact_successful_only(spark: SparkSession, root: str) -> DataFrame:
     return impact_frame(spark, root, only_successful=True)
 
 
+# ------------------------------------------------------------------ revenue and capacity
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase with the successful notification that preceded it that day."""
+    return rv.purchase_attribution(clean_user_purchases(spark, root), notifications_with_success(spark, root))
+
+
+def revenue_in_euros(spark: SparkSession, root: str) -> DataFrame:
+    """Daily purchase revenue with every currency converted at its day's rate."""
+    return rv.revenue_in_euros(clean_user_purchases(spark, root), read_table(spark, root, "exchange_rates"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The most sessions open at once on each day, and when."""
+    return cc.peak_concurrent_sessions(session_pairs(spark, root))
+
+
 # ------------------------------------------------------------------ reports
 
 def avg_time_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialake.operators import approx as ap
@@ -15,9 +17,10 @@ from socialake.operators import profile as pf
 from socialake.operators import reports as rp
 from socialake.operators import validation as va
 from socialake.plans import analytics, defaults
+from socialake.plans.parallel import each
 from socialake.schemas import RAW_TABLES
 from socialake.session import lake_root_for
-from socialake.sources.lake import layer_path, write_layer
+from socialake.sources.lake import layer_path, read_layer, write_layer
 from socialake.sources.tables import read_table
 
 
@@ -87,6 +90,11 @@ def friend_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return gr.friend_recommendations(read_table(spark, root, "relationships"))
 
 
+def group_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five groups per user, ranked by how many of the user's friends are members."""
+    return gr.group_recommendations(*(read_table(spark, root, t) for t in ("relationships", "groups_users_user", "user_groups")))
+
+
 def friend_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the friendship graph, labelled by their smallest id."""
     return gr.friend_components(read_table(spark, root, "relationships"))
@@ -109,6 +117,11 @@ def kv_state(spark: SparkSession, root: str, as_of=defaults.STATE_AS_OF) -> Data
     return kv.kv_state(read_table(spark, root, "cache_ops"), as_of)
 
 
+def get_cache_entries(spark: SparkSession, root: str, as_of=defaults.STATE_AS_OF) -> DataFrame:
+    """The cached profile of every account and the global trends at ``as_of``, null where there is none."""
+    return kv.cache_entries(read_table(spark, root, "cache_ops"), kv.profile_keys(read_table(spark, root, "app_users")), as_of)
+
+
 def ingest_blobs(spark: SparkSession, root: str) -> DataFrame:
     """The file store built from the upload log, written as a table keyed (partitioned and sorted) by name."""
     lake = lake_root_for(spark, root)
@@ -130,6 +143,44 @@ def groups_with_members(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ data access
+
+EXPORT_BUCKETS = 64
+
+
+def _bucket(account_id, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(account_id), F.lit(buckets)).cast("int")
+
+
+def write_export(tables: dict[str, DataFrame], lake: str, buckets: int = EXPORT_BUCKETS) -> DataFrame:
+    """Write every account's rows of all tables under ``exports/<table>``, laid out by account; replaces the last export.
+
+    Accounts are dealt into ``buckets`` folders and sorted by id within a file, so one account's rows
+    are read from its bucket alone. A bucket that a busy account makes large is split over several
+    tasks and files. Returns the rows per account and table: id, table_name, row_count.
+    """
+    def write(item: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = item
+        path = layer_path(lake, "exports", name)
+        laid_out = rows.withColumn("bucket", _bucket(F.col("account_id"), buckets)).hint("rebalance", "bucket").sortWithinPartitions("bucket", "account_id")
+        laid_out.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = rows.sparkSession.read.schema(laid_out.schema).parquet(path)
+        return written.groupBy(F.col("account_id").alias("id")).agg(F.count(F.lit(1)).alias("row_count")).select("id", F.lit(name).alias("table_name"), "row_count")
+
+    return reduce(DataFrame.unionByName, each(write, pv.rows_of_accounts(tables).items()))
+
+
+def read_export(spark: SparkSession, lake: str, account_id: int, buckets: int = EXPORT_BUCKETS) -> dict[str, DataFrame]:
+    """One account's exported rows, by table."""
+    own = (F.col("bucket") == _bucket(F.lit(account_id).cast("bigint"), buckets)) & (F.col("account_id") == account_id)
+    return {name: read_layer(spark, lake, "exports", name).where(own).drop("bucket", "account_id") for name in pv.ERASE_REFERENCES}
+
+
+def export_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Data access export of every account, as row counts per account and table."""
+    return write_export(_tables(spark, root, pv.ERASE_REFERENCES), lake_root_for(spark, root))
+
+
 # ------------------------------------------------------------------ validation
 
 def _validate(spark: SparkSession, root: str, table: str, checks, keys, ds) -> DataFrame:

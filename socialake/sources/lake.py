@@ -113,13 +113,16 @@ def bronze_rows(spark: SparkSession, lake_root: str, table: str, ds=None, layer:
     return spark.read.options(**READ_OPTIONS).csv(path).count()
 
 
+def clear_bronze(df: DataFrame, lake_root: str, table: str, ds=None, layer: str = "bronze") -> None:
+    """Replace the day's extract by an empty folder: nothing was selected. ``df`` gives the columns only."""
+    # Without rows, a partitioned write makes no file at all.
+    df.limit(0).withColumn("_none", F.lit(0)).write.mode("overwrite").partitionBy("_none").options(**CSV_OPTIONS).csv(layer_path(lake_root, layer, table, ds))
+
+
 def bronze_exists(spark: SparkSession, lake_root: str, table: str, ds=None, layer: str = "bronze") -> bool:
-    """True when the day's bronze directory exists (checked through Hadoop's file system)."""
-    path = layer_path(lake_root, layer, table, ds)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when the day has an extract (looked up through Hadoop's file system)."""
+    _, hpath, fs = _fs(spark, layer_path(lake_root, layer, table, ds))
+    return fs.exists(hpath) and any(str(st.getPath().getName()).endswith((".csv", ROWS_FILE)) for st in fs.listStatus(hpath))
 
 
 def _typed(col: str, dtype):

@@ -14,7 +14,7 @@ import duckdb
 RAW = [
     "app_users", "user_groups", "groups_users_user", "activities", "notification_states",
     "user_notifications", "group_messages", "user_purchases", "user_session_events",
-    "relationships", "cache_ops", "file_uploads",
+    "relationships", "cache_ops", "file_uploads", "exchange_rates",
 ]
 
 
