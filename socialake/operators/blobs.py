@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +62,28 @@ def write_files(objects: DataFrame, folder: str) -> int:
     return files.mapInArrow(write, "files long").agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without any byte under ``folder``, which Spark's own reader passes over."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(folder)
+        for _ in batches:
+            empty = [f for f in system.get_file_info(FileSelector(base, recursive=True)) if f.type == FileType.File and f.size == 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f.path[len(base.rstrip("/")) + 1 :] for f in empty], pa.string()), pa.array([f.mtime for f in empty], pa.timestamp("us", "UTC"))],
+                names=["inside", "modified_at"],
+            )
+
+    return spark.range(0, 1, 1, 1).mapInArrow(find, "inside string, modified_at timestamp")
+
+
 def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads from a folder of real files, named by :func:`file_path`: name, content, modified_at and size."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     # Whatever the store puts in front, the path within the folder starts behind the folder's own name.
     inside = F.substring_index(F.col("path"), "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/", -1)
-    return files.select(object_name(inside).alias("name"), "content", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size"))
+    full = files.where("length > 0").select(inside.alias("inside"), "content", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size"))
+    empty = _empty_files(spark, folder).select("inside", F.lit(b"").alias("content"), "modified_at", F.lit(0).cast("long").alias("size"))
+    return full.unionByName(empty).select(object_name("inside").alias("name"), "content", "modified_at", "size")
 
 
 def ingest_folder(spark: SparkSession, folder: str, store: str, delivery: int) -> None:

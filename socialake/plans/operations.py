@@ -20,7 +20,7 @@ from socialake.plans import analytics, defaults
 from socialake.plans.parallel import each
 from socialake.schemas import RAW_TABLES
 from socialake.session import lake_root_for
-from socialake.sources.lake import layer_path, read_layer, write_layer
+from socialake.sources.lake import layer_path, write_layer
 from socialake.sources.tables import read_table
 
 
@@ -173,7 +173,13 @@ def write_export(tables: dict[str, DataFrame], lake: str, buckets: int = EXPORT_
 def read_export(spark: SparkSession, lake: str, account_id: int, buckets: int = EXPORT_BUCKETS) -> dict[str, DataFrame]:
     """One account's exported rows, by table."""
     own = (F.col("bucket") == _bucket(F.lit(account_id).cast("bigint"), buckets)) & (F.col("account_id") == account_id)
-    return {name: read_layer(spark, lake, "exports", name).where(own).drop("bucket", "account_id") for name in pv.ERASE_REFERENCES}
+    rows = {}
+    for name in pv.ERASE_REFERENCES:
+        # The columns are declared: a table without any exported row has no file to infer them from.
+        columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_TABLES[name] if f.name != "password"]
+        exported = spark.read.schema(", ".join(["account_id bigint", *columns, "bucket int"])).parquet(layer_path(lake, "exports", name))
+        rows[name] = exported.where(own).drop("bucket", "account_id")
+    return rows
 
 
 def export_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from socialake.operators.timeline import AFTER_INCLUSIVE, BEFORE_EXCLUSIVE, range_totals
+from socialake.operators.timeline import AFTER_INCLUSIVE, BEFORE_EXCLUSIVE, latest_at_or_before, range_totals
 from socialake.operators.topk import top_k_per_key
 
 BASE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -65,3 +65,27 @@ def test_top_k_per_key_equals_single_ranking(spark):
         ranked = sorted([r for r in rows if r[0] == k], key=lambda r: (-r[2], r[1]))[:5]
         want.update({(k, r[1]): i + 1 for i, r in enumerate(ranked)})
     assert {(r.k, r.id): r.rank for r in got.collect()} == want
+
+
+def test_latest_event_at_or_before_equals_looking_through_all_events(spark):
+    probes, events = _rows(9)
+    p = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(probes)], "i int, k string, t timestamp")
+    e = spark.createDataFrame(events, "k string, et timestamp, v bigint")
+    for bucket in (60_000_000, 10**12):
+        got = latest_at_or_before(p, e, ["k"], "t", "et", ["v"], bucket_micros=bucket)
+        assert got.columns == ["i", "k", "t", "v"]
+        found = {r.i: r.v for r in got.collect()}
+        assert len(found) == len(probes)
+        for i, (k, t) in enumerate(probes):
+            earlier = [(et, v) for ek, et, v in events if k is not None and t is not None and ek == k and et is not None and et <= t]
+            assert found[i] == (max(earlier)[1] if earlier else None)
+
+
+def test_a_busy_user_is_spread_over_buckets_of_time(spark):
+    """No window of the as-of join is keyed by the user alone, but for the last event of each bucket."""
+    rows = [("a", BASE + dt.timedelta(seconds=s), s) for s in range(0, 7200, 2)]
+    events = spark.createDataFrame(rows, "k string, et timestamp, v bigint")
+    got = latest_at_or_before(events.withColumnRenamed("v", "own"), events.select("k", F.col("et").alias("at"), "v"), ["k"], "et", "at", ["v"])
+    assert got.where("own <> v").count() == 0
+    buckets = events.select(F.floor(F.unix_micros("et") / 60_000_000).alias("b")).groupBy("b").count()
+    assert buckets.agg(F.max("count")).first()[0] == 30 and buckets.count() == 120
