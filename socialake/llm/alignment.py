@@ -30,7 +30,7 @@ from socialake.llm.sizes import sendable
 from socialake.session import new_run_folder
 
 # Bytes of text that a block of documents holds, or one longer text; its bitmaps number up to 2^16 documents.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 1 << 16
 
 _PARTS = "block long, place int, id {id}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a int, b int, documents long, links long, bitmap binary"

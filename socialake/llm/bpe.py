@@ -29,7 +29,7 @@ from socialake.llm.chunks import WORDS, Chunks, Runs, gather, row_blocks, sums
 # How byte-level vocabularies cut a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Bytes of text encoded, and tokens decoded, at a time; a longer text is a block of its own.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_TOKENS = 1 << 20
 _NEVER = np.int32(2**31 - 1)
 

@@ -23,7 +23,7 @@ WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 SPACED_WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:[{_LINES}][{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
 
 # Distinct pieces that one task remembers; beyond that it forgets all and goes on.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class Chunks:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from socialake.llm.text import blocks, find_words, text_bytes
 from socialake.llm.training import bounded_sample
-from socialake.llm.words import SLOTS, TABLE_ROWS, spelling
+from socialake.llm.words import SLOTS, TABLE_ROWS, spelling, split_long
 
 BLOCK = 1 << 22
 
@@ -89,7 +89,7 @@ def fit_language(docs: DataFrame, sample: int = 3_000, sequences: int = 6_000, l
     if not rows:
         return None
     data, offsets = text_bytes(pa.array([text for *_, text in rows]))
-    raw, words = data[offsets[0] : offsets[-1]], find_words(data, offsets)
+    raw, words = data[offsets[0] : offsets[-1]], split_long(find_words(data, offsets))
     features, which = spelling(raw, words)
     label = np.array([languages.index(lang) for _, lang, _ in rows])
     sizes = np.diff(words.bounds)
@@ -133,7 +133,7 @@ def fit_language(docs: DataFrame, sample: int = 3_000, sequences: int = 6_000, l
 def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """doc_id, lang_pred, score (share of the text's words) and words per language of every row.
 
-    Whole texts are labelled. A text that is null or has no letter is ``und`` with score 0, as
+    Whole texts are labelled; long words count once for each of their parts. A text that is null or has no letter is ``und`` with score 0, as
     is every text without a model. Repeated rows are each labelled; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -145,7 +145,7 @@ def detect_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             letters = batch.column("letters").to_pylist()
             data, offsets = text_bytes(batch.column("text"))
             for first, last in blocks(offsets, BLOCK):
-                words = find_words(data, offsets[first : last + 1])
+                words = split_long(find_words(data, offsets[first : last + 1]))
                 sizes = np.diff(words.bounds)
                 shares = np.zeros((last - first, len(known.languages) if known else 1))
                 if known and len(words.hashes):

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text worked on at a time; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
+# Bytes over which words are hashed together, so that tables of powers stay small; a longer word has its own.
+_SPAN = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0xD1342543DE82EF95
@@ -83,11 +85,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     cut[edges] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    power, inverse = _powers(max(21, int(len(raw)).bit_length()))
-    total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * power[: len(raw)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, edges))
+    hashes, at = np.zeros(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        low = int(starts[at])
+        last = max(at + 1, int(np.searchsorted(ends, low + _SPAN, side="right")))
+        part = raw[low : int(ends[last - 1])]
+        power, inverse = _powers(len(part).bit_length()) if len(part) > _SPAN else _powers(_SPAN.bit_length() - 1)
+        total = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * power[: len(part)], out=total[1:])
+        hashes[at:last] = (total[ends[at:last] - low] - total[starts[at:last] - low]) * inverse[starts[at:last] - low]
+        at = last
+    return Words(mix(hashes), starts, ends, np.searchsorted(starts, edges))
 
 
 def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from socialake.llm.text import blocks, find_words, text_bytes
 from socialake.llm.training import Adam, bounded_sample
-from socialake.llm.words import SLOTS, TABLE_ROWS, spelling
+from socialake.llm.words import SLOTS, TABLE_ROWS, spelling, split_long
 
 WINDOW, STEP = 32, 16
 _BATCH = 8_192
@@ -35,12 +35,15 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bounds[doc] + start, np.minimum(WINDOW, sizes[doc] - start), doc
 
 
-def gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs of windows as (step, window, feature), and which steps hold a word."""
+def gather(values: np.ndarray, which: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs of windows as (step, window, feature), and which steps hold a word.
+
+    ``values`` has a row for each distinct word, ``which`` names that of every word of the texts.
+    """
     at = first + np.arange(WINDOW)[:, None]
     inside = np.arange(WINDOW)[:, None] < sizes
-    x = np.concatenate([values, np.zeros((1, values.shape[1]), values.dtype)])[np.where(inside, at, len(values))]
-    return x, inside
+    word = np.append(which, len(values))[np.where(inside, at, len(which))]
+    return np.concatenate([values, np.zeros((1, SLOTS), np.float32)])[word], inside
 
 
 class Network:
@@ -125,20 +128,17 @@ class ToxicityModel:
 
     def score(self, raw: np.ndarray, words) -> np.ndarray:
         """0 to 1 for each document: its most toxic window."""
-        values = _inputs(self.evidence, *spelling(raw, words)) if len(words.hashes) else np.zeros((0, SLOTS), np.float32)
+        features, which = spelling(raw, words) if len(words.hashes) else (np.zeros((0, SLOTS), np.int64), np.zeros(0, np.int64))
+        values = self.evidence[features]
         first, sizes, doc = windows(words.bounds)
         best = np.zeros(len(words.bounds) - 1)
         for at in range(0, len(doc), _BATCH):
             part = slice(at, at + _BATCH)
-            logit, _ = self.network.forward(*gather(values, first[part], sizes[part]))
+            logit, _ = self.network.forward(*gather(values, which, first[part], sizes[part]))
             np.maximum.at(best, doc[part], _sigmoid(logit.astype(np.float64)))
         return best
 
 
-def _inputs(evidence: np.ndarray, features: np.ndarray, which: np.ndarray) -> np.ndarray:
-    return evidence[features][which]
-
-
 def _evidence(features: np.ndarray, which: np.ndarray, bounds: np.ndarray, label: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Log odds of toxic texts among the ``rows`` that hold each spelling feature, drawn to 0 where few do."""
     counts = np.zeros((2, TABLE_ROWS))
@@ -166,14 +166,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3_000, hidden
         return None
     rng = np.random.default_rng(seed)
     data, offsets = text_bytes(pa.array([text for _, text, _ in rows]))
-    words = find_words(data, offsets)
+    words = split_long(find_words(data, offsets))
     features, which = spelling(data[offsets[0] : offsets[-1]], words)
     first, sizes, doc = windows(words.bounds)
     half = rng.permutation(len(rows)) % 2
     x, inside, target = [], [], []
     for side in (0, 1):
-        values = _inputs(_evidence(features, which, words.bounds, label, np.flatnonzero(half != side)), features, which)
-        total = np.concatenate([[0.0], np.cumsum(np.maximum(values, 0.5).sum(1), dtype=np.float64)])
+        values = _evidence(features, which, words.bounds, label, np.flatnonzero(half != side))[features]
+        total = np.concatenate([[0.0], np.cumsum(np.maximum(values, 0.5).sum(1)[which], dtype=np.float64)])
         strength = total[first + sizes] - total[first]
         mine = np.flatnonzero(half[doc] == side)
         order = mine[np.lexsort((-strength[mine], doc[mine]))]
@@ -181,7 +181,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3_000, hidden
         clean = mine[label[doc[mine]] == 0]
         more = rng.choice(clean, min(len(clean), 3 * len(top)), replace=False)
         picked = np.concatenate([top, more])
-        a, b = gather(values, first[picked], sizes[picked])
+        a, b = gather(values, which, first[picked], sizes[picked])
         x.append(a)
         inside.append(b)
         target.append(label[doc[picked]])
@@ -211,7 +211,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             for first, last in blocks(offsets):
                 if known:
-                    values[first:last] = known.score(data[offsets[first] : offsets[last]], find_words(data, offsets[first : last + 1]))
+                    values[first:last] = known.score(data[offsets[first] : offsets[last]], split_long(find_words(data, offsets[first : last + 1])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(values)], names=["doc_id", "toxicity"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, toxicity double")

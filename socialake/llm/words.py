@@ -11,6 +11,22 @@ from socialake.llm.text import LOWER, Words, mix
 TABLE_ROWS = 1 << 18
 SLOTS = 15
 _HEAD = 9
+# Bytes from one part of a long word to the next: every 4-gram then lies in exactly one part.
+_STRIDE = 6
+
+
+def split_long(words: Words) -> Words:
+    """The words with those longer than 13 bytes cut into overlapping parts of 9, each a step of its own.
+
+    Features only describe the ends of a step, so text written without spaces is read whole this way.
+    """
+    sizes = words.ends - words.starts
+    count = np.where(sizes > _HEAD + 4, -(-(sizes - _HEAD) // _STRIDE) + 1, 1)
+    place = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    starts = np.repeat(words.starts, count) + _STRIDE * place
+    ends = np.where(np.repeat(count, count) > 1, np.minimum(starts + _HEAD, np.repeat(words.ends, count)), np.repeat(words.ends, count))
+    hashes = np.repeat(words.hashes, count) + mix(place.astype(np.uint64))  # the first part keeps the word's own
+    return Words(hashes, starts, ends, np.concatenate([[0], np.cumsum(count)])[words.bounds])
 
 
 def spelling(raw: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
