@@ -97,9 +97,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _searched(
-    vectors: DataFrame, anchors: DataFrame, scale: int, k: int, same_label: bool, windows: Callable[[pa.Table, int], list[tuple[int, int]]], top: str
+    vectors: DataFrame, anchors: DataFrame, scale: int, k: int, same_label: bool, windows: Callable[[pa.Table, int], list[tuple[int, int, int]]], top: str
 ) -> DataFrame:
-    """anchor_id, highest (a window's upper end), vec_id and score of the best rows of every shard."""
+    """anchor_id, window, id (named ``top``), score and rank of the k best rows of each window.
+
+    ``windows`` gives an anchor's windows as lowest score, highest score and name.
+    """
 
     def find(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         out: list[tuple[int, int, int, int]] = []
@@ -115,14 +118,14 @@ def _searched(
                 allowed = lists.ids != anchor_id if same_label else labels != label
                 limits = windows(wanted, place)
                 if len(lists.ids) and limits:
-                    for (_, high), (at, scores) in zip(limits, lists.search(asked[place], allowed, limits, k)):
-                        out += [(anchor_id, int(min(high, _LONG)), int(lists.ids[int(i)]), max(-_LONG, min(int(s), _LONG))) for i, s in zip(at, scores)]
-        names = ["anchor_id", "highest", "vec_id", "score"]
+                    for (*_, window), (at, scores) in zip(limits, lists.search(asked[place], allowed, [limit[:2] for limit in limits], k)):
+                        out += [(anchor_id, window, int(lists.ids[int(i)]), max(-_LONG, min(int(s), _LONG))) for i, s in zip(at, scores)]
+        names = ["anchor_id", "window", "vec_id", "score"]
         return pa.table({name: pa.array([row[i] for row in out], pa.int64()) for i, name in enumerate(names)})
 
     keys = ["dims", "shard", "part"]
-    found = vectors.groupBy(*keys).cogroup(anchors.groupBy(*(f"anchor_{key}" for key in keys))).applyInArrow(find, "anchor_id long, highest long, vec_id long, score long")
-    order = Window.partitionBy("anchor_id", "highest").orderBy(F.desc("score"), "vec_id")
+    found = vectors.groupBy(*keys).cogroup(anchors.groupBy(*(f"anchor_{key}" for key in keys))).applyInArrow(find, "anchor_id long, window long, vec_id long, score long")
+    order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).withColumnRenamed("vec_id", top)
 
 
@@ -161,19 +164,16 @@ def hard_negatives(
     # Every block of anchors meets every shard, each pair in a task of its own.
     base = base.select("*", dealt("vec_id", shards).alias("shard"), each(parts).alias("part"))
     asked = asked.select("*", dealt("anchor_id", parts).alias("anchor_part"), each(shards).alias("anchor_shard"))
-    any_score = [(-_LONG, _LONG)]
+    any_score = [(-_LONG, _LONG, 0)]
     best = _searched(base, asked, scale, positives, True, lambda wanted, place: any_score, "positive_id")
     best = best.select("anchor_id", "positive_id", F.col("score").alias("positive_score")).checkpoint()
     scores = best.groupBy("anchor_id").agg(F.collect_set("positive_score").alias("scores"))  # at most `positives` values
 
-    def limits(wanted: pa.Table, place: int) -> list[tuple[int, int]]:
-        bounds = ((-(-low_percent * score // 100), high_percent * score // 100, score) for score in wanted["scores"][place].as_py())
-        return [(low, high) for low, high, _ in bounds if low <= high]
+    def limits(wanted: pa.Table, place: int) -> list[tuple[int, int, int]]:
+        bounds = [(-(-low_percent * score // 100), high_percent * score // 100, score) for score in wanted["scores"][place].as_py()]
+        return [(low, high, score) for low, high, score in bounds if low <= high]
 
     found = _searched(base, asked.join(scores, "anchor_id"), scale, negatives, False, limits, "negative_id")
-    ceiling = F.floor(F.col("positive_score").cast("decimal(38,0)") * high_percent / 100).cast("long")
-    return (
-        best.withColumn("highest", ceiling)
-        .join(found, ["anchor_id", "highest"])
-        .select("anchor_id", "positive_id", F.col("rank").cast("int"), "negative_id", "positive_score", F.col("score").alias("negative_score"))
+    return best.join(found.withColumnRenamed("window", "positive_score"), ["anchor_id", "positive_score"]).select(
+        "anchor_id", "positive_id", F.col("rank").cast("int"), "negative_id", "positive_score", F.col("score").alias("negative_score")
     )
