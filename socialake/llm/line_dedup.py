@@ -178,10 +178,14 @@ def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """Every document with its repeated lines taken out of ``text``, and ``removed_lines``, their number.
 
     A text all of whose lines go becomes empty; a null text stays null. Rows with a null
-    doc_id stay as they are. Rows that repeat a doc_id are read as one document, so a line
-    that stands in the same place of both is no repeat. An empty table gives an empty result.
+    doc_id stay as they are, and so do different texts that share a doc_id, since a line's place
+    would not tell which text it is of. Rows that repeat a doc_id with the same text are read as
+    one document. An empty table gives an empty result.
     """
-    gone = sendable(repeated_lines(docs, **options).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")).checkpoint())
+    found = repeated_lines(docs, **options).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")).checkpoint()
+    key = F.coalesce(F.xxhash64("text"), F.lit(0))
+    unclear = docs.groupBy("doc_id").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi")).where("_lo != _hi").select("doc_id").checkpoint()
+    gone = sendable(found.join(sendable(unclear), "doc_id", "left_anti").checkpoint())
     rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     columns = [c for c in docs.columns if c not in ("text", "removed_lines")]
     return docs.select(*columns, "text").join(gone, "doc_id", "left").select(

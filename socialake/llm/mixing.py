@@ -4,7 +4,8 @@ Each source has a target number of words. The corpus is dealt into shards, and i
 blocks of equal size go to the sources by the highest quotients (Sainte-Lague: a source that
 has j blocks bids its target over 2j + 1), which gives whole quotas. Every source then fills
 its quota from its own documents in a seeded order, going round again when it needs more
-words than it has.
+words than it has. A source has as many shards as its size fills, so that what whole blocks
+round off stays small beside what each shard gives.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialake.llm.sizes import sendable
 from socialake.session import ensure_checkpoint_dir
 
-# Matches (shard, source) with its renamed copy; a source may be null.
-_SAME = "shard = _shard AND source <=> _source"
 _NOT_SPACE = r"[^ \t\n\x0B\f\r]+"
 
 
@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
 
 
 def _quotas(held: DataFrame, block: int, most: int) -> DataFrame:
-    """Whole blocks for each (shard, source), by the highest quotients within the shard.
+    """Whole blocks, in words, for each (shard, name), by the highest quotients within the shard.
 
     A source's share of the blocks lies within the number of sources of its exact share, so
     bids start below that and only the last few are compared.
@@ -67,52 +67,72 @@ def _quotas(held: DataFrame, block: int, most: int) -> DataFrame:
     )
     last = F.least(F.col("_top"), F.floor(exact).cast("long") + F.col("_n") + 1) - 1
     each = bids.withColumn("_j", F.explode(F.when(last >= F.col("_sure"), F.sequence("_sure", last)).otherwise(F.array().cast("array<bigint>"))))
-    order = Window.partitionBy("shard").orderBy((F.col("wanted") / (2 * F.col("_j") + 1)).desc(), F.col("source").asc_nulls_last(), "_j")
-    won = each.withColumn("_rank", F.row_number().over(order)).where("_rank <= _open").groupBy("shard", "source").agg(F.count(F.lit(1)).alias("_won"))
-    won = won.select(F.col("shard").alias("_shard"), F.col("source").alias("_source"), "_won")
+    order = Window.partitionBy("shard").orderBy((F.col("wanted") / (2 * F.col("_j") + 1)).desc(), "name", "_j")
+    won = each.withColumn("_rank", F.row_number().over(order)).where("_rank <= _open").groupBy("shard", "name").agg(F.count(F.lit(1)).alias("_won"))
     quota = (F.col("_sure") + F.coalesce("_won", F.lit(0))) * block
-    return bids.join(won, F.expr(_SAME), "left").select("shard", "source", "words", "source_size", "target", quota.alias("quota"))
+    return bids.join(won, ["shard", "name"], "left").select("shard", "name", "words", quota.alias("quota"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, block: int = 16, shard_words: int = 2_000_000, seed: int = 11
+def _placed(
+    docs: DataFrame, kept: list[Column], weights: tuple[int, ...] = (5, 2, 1), most: int = 3, block: int = 16, shard_words: int = 2_000_000, seed: int = 11
 ) -> DataFrame:
-    """How many words of each document the mix takes: doc_id, source, size, source_size, target, taken.
+    """The mix's decision on every row of ``docs``, with the ``kept`` columns beside it.
 
-    ``taken`` counts repeats and is at most ``most`` times the document's size; documents
-    without words give none. The same rows and seed give the same mix. A shard holds about
-    ``shard_words`` words, so a source that holds most of the corpus is spread over many of
-    them. Rows that repeat a ``doc_id`` are mixed one by one; an empty table gives an empty mix.
+    Whole rows go through the shuffle that orders them, so no key has to lead back to them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
+
+    def sized(*columns: Column) -> DataFrame:
+        name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
+        return docs.select("doc_id", "source", name, word_count("text").alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"), *columns)
+
+    sizes = sized().checkpoint()
     shards = max(1, round((sizes.agg(F.sum("size")).first()[0] or 0) / shard_words))
-    dealt = sizes.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "size")).withColumn("shard", F.pmod("_order", F.lit(shards)))
-    targets = source_targets(sizes, weights, most)
+    own = F.least(F.lit(shards), F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.lit(shard_words))))
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    sources = sendable(source_targets(sizes, weights, most).select(name.alias("name"), "source_size", "target", own.alias("own")).checkpoint())
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        shard = F.pmod(F.pmod(F.xxhash64("name"), F.lit(shards)) + F.pmod("order", "own"), F.lit(shards))
+        return rows.join(sources, "name").withColumn("shard", shard)
+
     wanted = F.when(F.col("source_size") > 0, F.col("target") * F.col("words") / F.col("source_size")).otherwise(0.0)
-    local = dealt.groupBy(F.col("shard"), F.col("source").alias("_source")).agg(F.sum("size").alias("words"))
-    plan = local.join(targets, F.expr("source <=> _source")).drop("_source").withColumn("wanted", wanted).checkpoint()
-    quotas = _quotas(plan, block, most).withColumnsRenamed({"shard": "_shard", "source": "_source"})
-    line = Window.partitionBy("shard", "source").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("_before", F.coalesce(F.sum("size").over(line), F.lit(0)))
+    held = dealt(sizes).groupBy("shard", "name", "source_size", "target").agg(F.sum("size").alias("words")).withColumn("wanted", wanted).checkpoint()
+    quotas = sendable(_quotas(held, block, most).checkpoint())
+    line = Window.partitionBy("shard", "name").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt(sized(*kept) if kept else sizes).withColumn("before", F.coalesce(F.sum("size").over(line), F.lit(0)))
     rounds = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0)
-    rest = F.col("quota") - rounds * F.col("words") - F.col("_before")
+    rest = F.col("quota") - rounds * F.col("words") - F.col("before")
     taken = rounds * F.col("size") + F.least(F.col("size"), F.greatest(F.lit(0), rest))
-    return placed.join(quotas, F.expr(_SAME)).select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.join(quotas, ["shard", "name"]).withColumn("taken", taken.cast("long"))
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document the mix takes: doc_id, source, size, source_size, target, taken.
+
+    ``taken`` counts repeats and is at most ``most`` times (3) the document's size; documents
+    without words give none. The sources take ``weights`` (5, 2, 1) in turn and get blocks of
+    ``block`` words (16). The same rows and ``seed`` give the same mix. A shard holds about
+    ``shard_words`` words (2 million), so a source that holds most of the corpus is spread over
+    many of them. Rows that repeat a ``doc_id`` or have none are mixed one by one; an empty
+    table gives an empty mix.
+    """
+    return _placed(docs, [], **options).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: each document once for every time the mix takes it, as ``copy`` 0, 1, ...
 
     ``taken`` is the number of words of the row. A document that the mix takes in part has its
-    first ``taken`` words in its last row, spacing kept; one it does not take has no row.
-    Columns of ``docs`` named like the mix's own are replaced. ``doc_id`` must name a document.
+    first ``taken`` words in its last row, spacing kept; one it does not take has no row. Every
+    row of ``docs`` counts by itself, also if its ``doc_id`` is null or repeated. The options are
+    those of :func:`mix_sources`; columns of ``docs`` named like the mix's own are replaced.
     """
-    plan = mix_sources(docs, **options).where("taken > 0").drop("source")
-    own = [c for c in docs.columns if c == "doc_id" or c not in (*plan.columns, "copy")]
-    rows = docs.select(*own).join(plan, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
+    own = ["size", "source_size", "target", "taken", "copy"]
+    plan = _placed(docs, [F.struct(*docs.columns).alias("row")], **options).where("taken > 0")
+    rows = plan.withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
     words = F.least("size", F.col("taken") - F.col("copy") * F.col("size"))
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return rows.withColumn("taken", words).withColumn(
-        "text", F.when(F.col("taken") == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), ""))
-    )
+    pieces = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(pieces, 1, words.cast("int")), ""))
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in own]
+    return rows.select(*columns, "size", "source_size", "target", words.alias("taken"), "copy")

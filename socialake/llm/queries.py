@@ -37,7 +37,7 @@ def fold(doc_id, folds: int) -> Column:
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90% alike."""
-    return similar_documents(_table(spark, root, "documents"), k=3, percent=90)
+    return similar_documents(_table(spark, root, "documents"), k=3, percent=90).drop("text_key")
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:

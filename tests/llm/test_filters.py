@@ -94,6 +94,22 @@ def test_mix_meets_targets_and_repeats(documents, prose):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_reach_their_targets_over_many_shards(documents, prose):
+    rows = [(i, prose(15, i), None, "a") for i in range(100)] + [(1000 + i, prose(60, i), None, "b") for i in range(1000)]
+    taken = {}
+    for r in mix_sources(documents(rows), shard_words=1000).collect():
+        taken[r.source, r.target] = taken.get((r.source, r.target), 0) + r.taken
+    assert len(taken) == 2 and all(abs(words - target) <= 0.02 * target for (_, target), words in taken.items())
+
+
+def test_mix_takes_every_row_by_itself(documents, prose):
+    texts = [prose(40, 1), prose(40, 2), prose(40, 2), prose(64, 3)]
+    docs = documents([(None, texts[0], None, "a"), (5, texts[1], None, "a"), (5, texts[2], None, "a"), (5, texts[3], None, "a"), (None, None, None, "a")])
+    mixed = mixed_documents(docs.selectExpr("*", "'kept' AS name", "7 AS shard"), block=8)
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts)
+    assert {(r.name, r.shard) for r in mixed.collect()} == {("kept", 7)}
+
+
 def test_neighbours_reach_most_of_the_exact_ones(spark):
     rng = np.random.default_rng(1)
     data = rng.normal(size=(2000, 32))
