@@ -84,8 +84,8 @@ def shingle_frequencies(texts: DataFrame, k: int) -> np.ndarray:
 
 
 def document_prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Per document: hash of its text, set size, set key and the rarest shingles that any similar set must share."""
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    """Per document: set size, set key and the rarest shingles that any similar set must share."""
+    texts = docs.select("doc_id", "text")
     table = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(texts.select("text"), k))
     shift = np.uint64(64 - TABLE_BITS)
 
@@ -102,14 +102,11 @@ def document_prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 high.append(key[1])
                 prefixes.append(found[order].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").cast(pa.int64()), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                    pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "text_key", "n", "k1", "k2", "prefix"],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "k1", "k2", "prefix"],
             )
 
-    return texts.mapInArrow(describe, "doc_id long, text_key long, n long, k1 long, k2 long, prefix array<long>")
+    return texts.mapInArrow(describe, "doc_id long, n long, k1 long, k2 long, prefix array<long>")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
@@ -154,14 +151,13 @@ def _may_match(percent: int, left: str, right: str):
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """Group of every document: doc_id, n_shingles, component_id, the smallest linked doc_id, and text_key.
+    """Group of every document: doc_id, n_shingles and component_id, the smallest linked doc_id.
 
     Documents link when 100 * |A and B| >= percent * |A or B| for their sets of distinct
     ``k``-word shingles; a text of fewer words is one shingle. A null or blank text has no
     shingles and links with nothing. ``doc_id`` names a document: rows that repeat it with the
-    same text count as copies and each keep a row; a row with a null id gets a null group.
-    ``text_key`` is the text's 64-bit hash, which tells texts under one id apart. An empty
-    table gives an empty result, and other columns are ignored.
+    same text count as copies and each keep a row; a row with a null id gets a null group. An
+    empty table gives an empty result, and other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     records = document_prefixes(docs, k, percent).checkpoint()
@@ -219,28 +215,32 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     final = component_labels(edges).withColumnRenamed("id", "cid")
 
     found = classes.select(*key, "cid").join(final, "cid", "left").select(*key, F.coalesce("label", "cid").alias("component_id"))
-    return records.select("doc_id", "text_key", *key).join(found, key, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_key"
+    return records.select("doc_id", *key).join(found, key, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 
+# From here on, keys stand for texts whose doc_id names several rows.
+_TEXT_KEYS = 1 << 62
+
+
 def keep_one_per_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group of similar documents, the smallest doc_id stays.
 
-    Rows with a null id or without words stay. Texts that share a ``doc_id`` are judged one by
-    one, so a copy goes and another text under its id stays; if several rows of the smallest id
-    are in one group, one of them stays.
+    Rows with a null id or without words stay. Rows that share a ``doc_id`` are judged by their
+    texts, one by one: copies go and other texts under that id stay. They come after all rows
+    whose id is their own, in a fixed order, and of equal ones a single row stays.
     """
-    grouped = similar_documents(docs, k, percent).where("doc_id IS NOT NULL AND n_shingles > 0").select("doc_id", "component_id", "text_key").checkpoint()
-    heads = grouped.where("component_id = doc_id").groupBy("doc_id").agg(F.min("text_key").alias("first_key"), F.count(F.lit(1)).alias("_rows"))
-    repeated = heads.where("_rows > 1").select("doc_id", "first_key").checkpoint()
-    others = grouped.where("component_id = doc_id").join(sendable(repeated), "doc_id").where("text_key != first_key")
-    copies = grouped.where("component_id != doc_id").select("doc_id", "text_key").unionByName(others.select("doc_id", "text_key")).distinct().checkpoint()
-    text_key = F.xxhash64(docs["text"])
-    gone = sendable(copies.withColumnsRenamed({"doc_id": "_copy", "text_key": "_copy_key"}))
-    rest = docs.join(gone, (docs["doc_id"] == gone["_copy"]) & (text_key == gone["_copy_key"]), "left_anti")
-    if repeated.isEmpty():
-        return rest
-    again = sendable(repeated.withColumnsRenamed({"doc_id": "_again", "first_key": "_again_key"}))
-    same = (docs["doc_id"] == again["_again"]) & (text_key == again["_again_key"])
-    return rest.join(again, same, "left_anti").unionByName(rest.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
+    ensure_checkpoint_dir(docs.sparkSession)
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(F.col("doc_id").alias("_shared")).checkpoint()
+    if shared.isEmpty():
+        copies = similar_documents(docs, k, percent).where(F.col("component_id") != F.col("doc_id")).select("doc_id").checkpoint()
+        return docs.join(sendable(copies), "doc_id", "left_anti").select(*docs.columns)
+    text_key = F.lit(_TEXT_KEYS) + F.xxhash64("row.doc_id", "row.text").bitwiseAND(F.lit(_TEXT_KEYS - 1))
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(sendable(shared), F.col("row.doc_id") == F.col("_shared"), "left")
+    rows = rows.withColumn("key", F.when(F.col("_shared").isNotNull(), text_key).otherwise(F.col("row.doc_id")))
+    found = similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), k, percent)
+    copies = found.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("key")).distinct().checkpoint()
+    rest = rows.join(sendable(copies), "key", "left_anti")
+    repeats = F.col("_shared").isNotNull() & F.coalesce(F.col("row.text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    return rest.where(~repeats).unionByName(rest.where(repeats).dropDuplicates(["key"])).select("row.*")

@@ -43,10 +43,12 @@ def test_one_document_of_a_group_stays(documents, prose):
 
 
 def test_texts_under_one_id_are_judged_one_by_one(documents, prose):
-    text, alone, near = prose(80, 5), prose(80, 6), edited(prose(80, 6), 40, "changed")
-    docs = documents([(1, text, "a", "s"), (1, text, "a", "s"), (2, text, "a", "s"), (2, alone, "a", "s"), (2, near, "a", "s"), (3, "", "a", "s"), (3, "", "a", "s")])
+    text, alone, near, other = prose(80, 5), prose(80, 6), edited(prose(80, 6), 40, "changed"), prose(80, 7)
+    docs = documents([(1, text, "a", "s"), (1, text, "a", "s"), (2, text, "a", "s"), (2, alone, "a", "s"), (2, near, "a", "s"), (2, other, "a", "s"), (3, "", "a", "s"), (3, "", "a", "s")])
     kept = [(r.doc_id, r.text) for r in keep_one_per_group(docs).collect()]
-    assert sorted(kept) in (sorted([(1, text), (2, t), (3, ""), (3, "")]) for t in (alone, near))
+    # The first text is under two shared ids; either keeps it.
+    kept = [(1, body) if body == text else (doc_id, body) for doc_id, body in kept]
+    assert sorted(kept) in (sorted([(1, text), (2, t), (2, other), (3, ""), (3, "")]) for t in (alone, near))
     lines = documents([(1, f"{text}\n{alone}", "a", "s"), (2, f"{text}\nfirst", "a", "s"), (2, f"second\n{alone}", "a", "s")])
     assert {r.text for r in without_repeated_lines(lines).collect()} == {f"{text}\n{alone}", f"{text}\nfirst", f"second\n{alone}"}
 
