@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialake.functions.ids import entity_uuid
 from socialake.functions.time import utc_date, utc_hour, utc_timestamp, week_start
 from socialake.operators.timeline import BEFORE_EXCLUSIVE, range_totals
-from socialake.operators.topk import top_k_per_key
 
 
 def stickiness(events: DataFrame, window_days: int = 30) -> DataFrame:
     """Per UTC date: daily active users, users active in the trailing ``window_days`` days, and their ratio.
 
-    Events are reduced to distinct (user, day) first; each active user-day then stands for
-    the ``window_days`` days whose trailing window contains it, so the work grows with
-    user-days times the window, not with raw events, and every count is exact.
+    An active day counts its user for ``window_days`` days from then on. Only the days that the
+    user's last active day didn't cover yet are added, as one start and one end; a running sum
+    over the dates then gives every count exactly, with two rows moved per active day.
     """
     days = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "user_id", utc_date("event_time").alias("day")
     ).distinct()
-    daily = days.groupBy(F.col("day").alias("date")).agg(F.count(F.lit(1)).alias("dau"))
-    covered = days.select("user_id", F.explode(F.sequence(F.col("day"), F.date_add("day", window_days - 1))).alias("date")).distinct()
-    trailing = covered.groupBy("date").agg(F.count(F.lit(1)).alias("trailing_users"))
-    joined = daily.join(trailing, "date")
-    return joined.select(
+    before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    start = F.greatest("day", F.date_add(before, window_days))
+    changes = F.array(
+        F.struct(F.col("day").alias("date"), F.lit(1).alias("active"), F.lit(0).alias("change")),
+        F.struct(start.alias("date"), F.lit(0).alias("active"), F.lit(1).alias("change")),
+        F.struct(F.date_add("day", window_days).alias("date"), F.lit(0).alias("active"), F.lit(-1).alias("change")),
+    )
+    daily = days.select(changes.alias("_c")).select(F.inline("_c")).groupBy("date").agg(F.sum("active").alias("dau"), F.sum("change").alias("change"))
+    # One row per calendar date is left here.
+    trailing = daily.withColumn("trailing_users", F.sum("change").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)))
+    return trailing.where("dau > 0").select(
         "date", "dau", "trailing_users", (F.col("dau").cast("double") / F.col("trailing_users").cast("double")).alias("stickiness")
     )
 
@@ -60,8 +65,8 @@ def group_message_peaks(messages: DataFrame) -> DataFrame:
     hours = messages.where(F.col("group_id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
         "group_id", F.floor(F.unix_micros("created_at") / F.lit(3_600_000_000)).alias("_h")
     ).agg(F.count(F.lit(1)).alias("messages"))
-    best = top_k_per_key(hours, ["group_id"], [F.col("messages").desc(), F.col("_h").asc()], 1, "_h")
-    return best.select("group_id", F.timestamp_micros(F.col("_h") * F.lit(3_600_000_000)).alias("peak_hour"), "messages")
+    best = hours.groupBy("group_id").agg(F.max(F.struct("messages", (-F.col("_h")).alias("_h"))).alias("_b"))
+    return best.select("group_id", F.timestamp_micros(-F.col("_b._h") * F.lit(3_600_000_000)).alias("peak_hour"), F.col("_b.messages").alias("messages"))
 
 
 def follow_reciprocity(edges: DataFrame) -> DataFrame:
@@ -152,3 +157,26 @@ def churned_users(users: DataFrame, events: DataFrame, first_start, split, end)
     gone = per_user.where((F.col("_before") > 0) & (F.col("_after") == 0)).select("user_id", utc_date("_last").alias("last_session_date"))
     keyed = users.select("id", "email", entity_uuid("user", "id").alias("user_id"))
     return keyed.join(gone, "user_id").select("id", "email", "last_session_date")
+
+
+def campaign_lift(notifications: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per content: next-day session minutes of users who clicked, of those who only saw it, and the difference.
+
+    A user whom a content reached on a day counts once for it, as clicked if any of its rows is.
+    ``notifications`` are cleaned; ``sessions`` are those of :func:`session_pairs`.
+    """
+    reached = notifications.where("state IN ('CLICKED', 'SEEN') AND notification_time IS NOT NULL").groupBy(
+        "content", "user_id", F.date_add(utc_date("notification_time"), 1).alias("session_date")
+    ).agg(F.max(F.col("state") == "CLICKED").alias("_clicked"))
+    micros = F.sum(F.unix_micros("session_end") - F.unix_micros("session_start"))
+    spent = sessions.groupBy("user_id", "session_date").agg(micros.alias("_micros"))
+    timed = reached.join(spent, ["user_id", "session_date"], "left").withColumn("_micros", F.coalesce("_micros", F.lit(0)))
+
+    def minutes(kind):
+        return F.sum(F.when(kind, F.col("_micros"))) / F.count_if(kind) / F.lit(60_000_000.0)
+
+    clicked = F.col("_clicked")
+    return timed.groupBy("content").agg(
+        F.count_if(clicked).alias("clicked"), F.count_if(~clicked).alias("seen"),
+        minutes(clicked).alias("clicked_minutes"), minutes(~clicked).alias("seen_minutes"),
+    ).withColumn("lift_minutes", F.col("clicked_minutes") - F.col("seen_minutes"))

@@ -70,3 +70,31 @@ def rows_of_accounts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             named = F.explode(F.array_distinct(F.array(*[F.col(c).cast("bigint") for c in columns])))
             out[name] = df.select(named.alias("account_id"), *kept).join(accounts, "account_id", "left_semi")
     return out
+
+
+def account_survivors(users: DataFrame) -> DataFrame:
+    """Accounts that share a mailbox with an older one: merged_id, and survivor_id, the mailbox's lowest id.
+
+    Emails compare trimmed and lower-cased; accounts without one stand for themselves.
+    """
+    held = users.where("id IS NOT NULL").select(F.col("id").cast("bigint").alias("merged_id"), normalize_email("email").alias("_mailbox")).where("_mailbox != ''")
+    lowest = held.groupBy("_mailbox").agg(F.min("merged_id").alias("survivor_id"), F.max("merged_id").alias("_last")).where("survivor_id != _last")
+    return held.join(lowest, "_mailbox").where("merged_id != survivor_id").select("merged_id", "survivor_id").distinct()
+
+
+def move_references(name: str, rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """A table's rows with every reference to a merged account replaced by its survivor's.
+
+    Merged rows of ``app_users`` go. ``_moved`` lists the merged accounts that a row referred to, each once.
+    """
+    if name == "app_users":
+        return rows.join(survivors.select(F.col("merged_id").alias("_old")), F.col("id") == F.col("_old"), "left_anti").withColumn("_moved", F.array().cast("array<bigint>"))
+    moved, replaced = [], {}
+    for place, (column, kind) in enumerate(ERASE_REFERENCES[name]):
+        old, new, merged = f"_old{place}", f"_new{place}", f"_merged{place}"
+        ids = [F.col("merged_id"), F.col("survivor_id")] if kind == "id" else [entity_uuid("user", "merged_id"), entity_uuid("user", "survivor_id")]
+        rows = rows.join(survivors.select(ids[0].alias(old), ids[1].alias(new), F.col("merged_id").alias(merged)), F.col(column) == F.col(old), "left")
+        replaced[column] = F.coalesce(new, column)
+        moved.append(F.col(merged))
+    added = [f"_{part}{place}" for place in range(len(moved)) for part in ("old", "new", "merged")]
+    return rows.withColumns({**replaced, "_moved": F.array_compact(F.array_distinct(F.array(*moved)))}).drop(*added)

@@ -313,3 +313,10 @@ def churned_users(
     from socialake.operators.engagement import churned_users as measure
 
     return measure(read_table(spark, root, "app_users"), read_table(spark, root, "user_session_events"), first_start, split, end)
+
+
+def campaign_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per notification content: how much longer those who clicked stay the next day than those who only saw it."""
+    from socialake.operators.engagement import campaign_lift as measure
+
+    return measure(clean_user_notifications(spark, root), session_pairs(spark, root))

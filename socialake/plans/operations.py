@@ -19,7 +19,7 @@ from socialake.operators import validation as va
 from socialake.plans import analytics, defaults
 from socialake.plans.parallel import each
 from socialake.schemas import RAW_TABLES
-from socialake.session import lake_root_for
+from socialake.session import ensure_checkpoint_dir, lake_root_for
 from socialake.sources.lake import layer_path, write_layer
 from socialake.sources.tables import read_table
 
@@ -187,6 +187,32 @@ def export_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return write_export(_tables(spark, root, pv.ERASE_REFERENCES), lake_root_for(spark, root))
 
 
+def merge_accounts(tables: dict[str, DataFrame], lake: str) -> DataFrame:
+    """Merge accounts that share a mailbox and write all tables, with references moved, under ``merged/<table>``.
+
+    Returns the rows moved: merged_id, survivor_id, table_name, row_count; an account that is merged
+    away counts as one row of ``app_users``. Merging the written tables again changes nothing.
+    """
+    users = tables["app_users"]
+    ensure_checkpoint_dir(users.sparkSession)
+    survivors = pv.account_survivors(users).checkpoint()
+
+    def write(item: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = item
+        moved = pv.move_references(name, rows, survivors)
+        write_layer(moved.drop("_moved"), lake, "merged", name)
+        return moved.select(F.explode("_moved").alias("merged_id")).groupBy("merged_id").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
+
+    counts = reduce(DataFrame.unionByName, each(write, tables.items()))
+    counts = counts.unionByName(survivors.select("merged_id", F.lit(1).cast("bigint").alias("row_count"), F.lit("app_users").alias("table_name")))
+    return counts.join(survivors, "merged_id").select("merged_id", "survivor_id", "table_name", "row_count")
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """One account per mailbox, which takes over the rows of the others in every user data table."""
+    return merge_accounts(_tables(spark, root, pv.ERASE_REFERENCES), lake_root_for(spark, root))
+
+
 # ------------------------------------------------------------------ validation
 
 def _validate(spark: SparkSession, root: str, table: str, checks, keys, ds) -> DataFrame:

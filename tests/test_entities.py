@@ -125,3 +125,34 @@ def test_merge_daily_metrics_is_a_full_outer_join(spark):
     purchases = spark.createDataFrame([("c", d, 2.5)], "user_id string, date date, total_money_spend double")
     got = {r.user_id: (r.total_nbr_connexion, r.total_spend_time.total_seconds(), r.total_message_send_this_day, r.total_money_spend) for r in act.merge_daily_metrics(sessions, messages, purchases).collect()}
     assert got == {"a": (2, 5.0, 3, 0.0), "b": (0, 0.0, 1, 0.0), "c": (0, 0.0, 0, 2.5)}
+
+
+def test_merged_accounts_hand_over_their_rows(spark, tmp_path):
+    from socialake.functions.ids import entity_uuid
+    from socialake.operators.privacy import ERASE_REFERENCES
+    from socialake.plans.operations import merge_accounts
+    from socialake.schemas import RAW_TABLES
+
+    def table(name, rows):
+        names = RAW_TABLES[name].fieldNames()
+        return spark.createDataFrame([tuple(row.get(c) for c in names) for row in rows], RAW_TABLES[name])
+
+    uuid = {i: spark.range(1).select(entity_uuid("user", F.lit(i))).first()[0] for i in (1, 2, 3)}
+    mails = {1: "a@x.org", 2: " A@x.org", 3: "a@X.org ", 4: "b@x.org", 5: None, 6: None, 7: " ", 8: ""}
+    rows = {name: [] for name in ERASE_REFERENCES} | {
+        "app_users": [{"id": i, "email": mail} for i, mail in mails.items()],
+        "groups_users_user": [{"groups_id": 1, "users_id": u} for u in (1, 2, 2, 4, None)],
+        "relationships": [{"from_user_id": a, "to_user_id": b, "relationship_type": "FRIEND"} for a, b in ((2, 2), (2, 3), (4, 3), (4, 1))],
+        "group_messages": [{"message_id": m, "user_id": u} for m, u in (("m1", uuid[3]), ("m2", uuid[3].upper()), ("m3", None))],
+    }
+    counts = merge_accounts({name: table(name, found) for name, found in rows.items()}, str(tmp_path / "one"))
+    assert {tuple(r) for r in counts.collect()} == {
+        (2, 1, "app_users", 1), (3, 1, "app_users", 1), (2, 1, "groups_users_user", 2),
+        (2, 1, "relationships", 2), (3, 1, "relationships", 2), (3, 1, "group_messages", 1),
+    }
+    merged = {name: spark.read.parquet(str(tmp_path / "one" / "merged" / name)) for name in ERASE_REFERENCES}
+    assert sorted(r.id for r in merged["app_users"].collect()) == [1, 4, 5, 6, 7, 8]
+    assert sorted((r.from_user_id, r.to_user_id) for r in merged["relationships"].collect()) == [(1, 1), (1, 1), (4, 1), (4, 1)]
+    assert {(r.message_id, r.user_id) for r in merged["group_messages"].collect()} == {("m1", uuid[1]), ("m2", uuid[3].upper()), ("m3", None)}
+    assert merged["app_users"].columns == RAW_TABLES["app_users"].fieldNames()
+    assert merge_accounts(merged, str(tmp_path / "two")).count() == 0
