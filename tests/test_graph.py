@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from socialake.operators import graph as gr
 from socialake import schemas
@@ -119,6 +120,26 @@ def test_mutual_friendships_and_recommendations(spark):
     assert got == want
 
 
+def test_recommendations_are_the_same_whoever_counts_as_a_hub(spark):
+    edges = _edges(spark, _random_graph(8, n=50, m=400))
+    want = sorted(map(tuple, gr.friend_recommendations(edges, hub_friends=50).collect()))
+    assert want
+    for hub_friends in (0, 6, 12):
+        assert sorted(map(tuple, gr.friend_recommendations(edges, hub_friends=hub_friends).collect())) == want
+
+
+def test_people_who_share_only_hubs_are_not_paired_with_each_other(spark):
+    fans = 50_000  # 5 billion pairs, were they made
+    edges = spark.range(10, 10 + fans).select(
+        F.explode(F.expr("array(1L, 2L)")).alias("from_user_id"), F.col("id").alias("to_user_id"),
+        F.lit("FRIEND").alias("relationship_type"), F.lit(None).cast("timestamp").alias("created_at"),
+    )
+    got = gr.friend_recommendations(edges).groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "candidate_id", "common_friends"))).alias("found"))
+    got = {r.user_id: [tuple(f) for f in r.found] for r in got.where("user_id < 13 OR user_id = 50009").collect()}
+    first = {1: [2], 2: [1], 10: [11, 12, 13, 14, 15], 11: [10, 12, 13, 14, 15], 12: [10, 11, 13, 14, 15], 50009: [10, 11, 12, 13, 14]}
+    assert got == {user: [(i + 1, other, fans if user < 3 else 2) for i, other in enumerate(others)] for user, others in first.items()}
+
+
 def test_add_relationships_keeps_repeats_and_rejects_unknown_types(spark):
     existing = _edges(spark, [(1, 2, "FRIEND", 1)])
     batch = _edges(spark, [(1, 2, "FRIEND", 2), (3, 3, "FOLLOW", 2), (4, 5, "LIKES", 2), (5, 6, "friend", 2)])
