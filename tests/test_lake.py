@@ -35,6 +35,19 @@ def test_bronze_binds_columns_by_header_name(spark):
     assert back.collect() == df.collect()
 
 
+def test_extracts_are_compressed_and_plain_ones_still_read(spark):
+    root = _scratch()
+    df = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("user_id"), F.lit(T0).alias("event_time"), F.lit("s1").alias("session_id"), F.lit("START").alias("event_type"))
+    path, _ = lake.write_bronze(df, root, "user_session_events", "2024-04-30")
+    plain = lake.layer_path(root, "bronze", "user_session_events", "2024-04-29")
+    df.write.options(**lake.CSV_OPTIONS).csv(plain)
+    size = {p: sum(os.path.getsize(os.path.join(p, f)) for f in os.listdir(p)) for p in (path, plain)}
+    assert size[path] < 0.6 * size[plain]
+    for day in ("2024-04-29", "2024-04-30"):
+        back = lake.read_bronze(spark, root, "user_session_events", schemas.USER_SESSION_EVENTS, day)
+        assert back.exceptAll(df.select(back.columns)).isEmpty() and back.count() == 20_000
+
+
 def test_missing_bronze_day_is_an_error(spark):
     root = _scratch()
     try:
