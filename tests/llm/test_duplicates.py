@@ -2,7 +2,7 @@
 
 import re
 
-from socialake.llm.jaccard_join import keep_one_per_group, similar_documents
+from socialake.llm.jaccard_join import held_by_several, keep_one_per_group, similar_documents
 from socialake.llm.line_dedup import repeated_lines, without_repeated_lines
 
 
@@ -76,3 +76,11 @@ def test_repeated_lines_match_brute_force(documents, prose):
     assert {tuple(r) for r in repeated_lines(documents([(i, text, None, None) for i, text in enumerate(texts)])).collect()} == expected
     assert expected
     assert without_repeated_lines(documents([(1, "a", None, None)]).limit(0)).count() == 0
+
+
+def test_entries_move_once_to_be_counted(spark):
+    entries = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "a"), (6, "c")], "at long, item string")
+    found = held_by_several(entries, "item")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "a"), (2, "a"), (4, "c"), (5, "a"), (6, "c")]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("Window ") == 1
