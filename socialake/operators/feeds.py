@@ -54,7 +54,8 @@ def user_feeds(bridge: DataFrame, messages: DataFrame, edges: DataFrame, k: int
     ).distinct().select("user_id", entity_uuid("user", "_other").alias("author"))
 
     written = recent.groupBy("group_id", "author").agg(F.count(F.lit(1)).alias("_n"))
-    unseen = written.join(hidden, "author").groupBy("user_id", "group_id").agg(F.sum("_n").alias("_hidden"))
+    # Hidden people are looked up in the user's own groups only, not in every group they write in.
+    unseen = members.join(hidden, "user_id").join(written, ["group_id", "author"]).groupBy("user_id", "group_id").agg(F.sum("_n").alias("_hidden"))
     depth = members.join(unseen, ["user_id", "group_id"], "left").withColumn("depth", F.lit(k) + F.coalesce("_hidden", F.lit(0))).checkpoint()
     pages = _pages(recent, depth, k).checkpoint()
     last = F.ceil(F.col("depth") / k) - 1

@@ -67,6 +67,15 @@ def test_top_k_per_key_equals_single_ranking(spark):
     assert {(r.k, r.id): r.rank for r in got.collect()} == want
 
 
+def test_top_k_per_key_moves_rows_once_for_a_small_k(spark):
+    df = spark.range(3000).selectExpr("id % 2 AS k", "id")
+    small, large = (top_k_per_key(df, ["k"], [F.col("id").desc()], k, "id") for k in (5, 1200))
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("WindowGroupLimit") == 2
+    for got, k in ((small, 5), (large, 1200)):
+        assert {(r.k, r.rank, r.id) for r in got.collect()} == {(i % 2, (2999 - i) // 2 + 1, i) for i in range(3000 - 2 * k, 3000)}
+
+
 def test_latest_event_at_or_before_equals_looking_through_all_events(spark):
     probes, events = _rows(9)
     p = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(probes)], "i int, k string, t timestamp")
