@@ -81,6 +81,19 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - rank[index[v]]) <= 1e-6 * rank[index[v]]
 
 
+def test_pagerank_settles_soon_where_pairs_link_only_to_each_other(spark):
+    # Rank that enters such a pair never leaves it by a link, so plain rounds settle slowly.
+    pairs = [(0, 1), (1, 0), (2, 3), (3, 2), (4, 0), (4, 5), (5, 2), (6, 4), (5, 6), (7, 3), (6, 8)]
+    flow = np.zeros((9, 9))
+    for a, b in pairs:
+        flow[b, a] = 0.85 / sum(a == other for other, _ in pairs)
+    exact = np.linalg.solve(np.eye(9) - flow, np.full(9, 0.15 / 9))
+    got = gr.pagerank(spark, spark.createDataFrame(pairs, "src long, dst long"), max_iterations=60)
+    assert np.allclose([r.rank for r in got.orderBy("user_id").collect()], exact / exact.sum(), rtol=1e-8, atol=0)
+    alone = gr.pagerank(spark, spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long"), max_iterations=60)
+    assert np.allclose([r.rank for r in alone.collect()], [0.5, 0.5])
+
+
 def test_mutual_friendships_and_recommendations(spark):
     rows = _random_graph(3, n=25, m=160)
     edges = _edges(spark, rows)
