@@ -84,3 +84,15 @@ def test_entries_move_once_to_be_counted(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, "a"), (2, "a"), (4, "c"), (5, "a"), (6, "c")]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan and plan.count("Window ") == 1
+
+
+def test_lines_are_compared_without_leaving_spark(documents, prose, monkeypatch):
+    line = prose(60, 8)
+    # Capitals other than A-Z count as they are; any other space parts words.
+    docs = documents([(1, f"{line}\n\u00c9t\u00e9 One", "x", "s"), (2, f"{edited(line, 59, 'changed')}\n\u00e9t\u00e9 one", "x", "s"), (3, "\u00c9t\u00e9\t ONE\r", "x", "s")])
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("rows were sent to Python")
+
+    monkeypatch.setattr(type(docs), "mapInArrow", refuse)
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(2, 0), (3, 0)}
