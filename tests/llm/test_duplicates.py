@@ -2,7 +2,7 @@
 
 import re
 
-from socialake.llm.jaccard_join import held_by_several, keep_one_per_group, similar_documents
+from socialake.llm.jaccard_join import _linked, document_prefixes, held_by_several, keep_one_per_group, similar_documents
 from socialake.llm.line_dedup import repeated_lines, without_repeated_lines
 
 
@@ -96,3 +96,17 @@ def test_lines_are_compared_without_leaving_spark(documents, prose, monkeypatch)
 
     monkeypatch.setattr(type(docs), "mapInArrow", refuse)
     assert {tuple(r) for r in repeated_lines(docs).collect()} == {(2, 0), (3, 0)}
+
+
+def test_a_pair_of_documents_moves_one_set(spark, documents, prose):
+    docs = documents([(1, prose(80, 5), "a", "s"), (2, edited(prose(80, 5), 79, "changed"), "a", "s"), (3, prose(80, 6), "a", "s")])
+    similar_documents(docs.limit(0))  # names a folder for checkpoints
+    classes = document_prefixes(docs, 3, 90).withColumnRenamed("doc_id", "cid")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _linked(spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), docs, classes, 3, 90)
+        assert [tuple(r) for r in found.collect()] == [(1, 2)]
+        assert found._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
